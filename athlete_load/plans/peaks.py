@@ -193,9 +193,10 @@ def peak_vs_best_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the peak jobs.
 
-def _unit_peak_sql(metrics: dict[str, tuple[str, str, str]], spikes: bool = True) -> str:
-    return f"""WITH {UNIT_SERIES_CTE},
-{kinematics_cte('unit_series', 'kin', spikes=spikes)},
+def _unit_peak_sql(metrics: dict[str, tuple[str, str, str]], spikes: bool = True,
+                   series_cte: str = UNIT_SERIES_CTE, series: str = "unit_series") -> str:
+    return f"""WITH {series_cte},
+{kinematics_cte(series, 'kin', spikes=spikes)},
 {window_sums_cte('kin', 'win', {'d': 'dist_nm', 'h': 'hs_nm', 's': 'sprint_nm', 'a': 'acc_u'})},
 long AS ({long_peaks_sql('win', metrics)})
 """
@@ -232,6 +233,11 @@ def _report_select(metrics: list[str], strict: bool = False, accel: bool = True)
 
 
 PEAK_PERIOD_REPORT_SQL = _unit_peak_sql(_FOUR) + _report_select(list(_FOUR))
+
+
+def peak_report_sql(series_cte: str, series: str) -> str:
+    """The main peak report over any series CTE with the unit-series columns."""
+    return _unit_peak_sql(_FOUR, series_cte=series_cte, series=series) + _report_select(list(_FOUR))
 PEAK_SUMMARY_STRICT_SQL = _unit_peak_sql(_FOUR) + _report_select(list(_FOUR), strict=True)
 EXPORT_ROUNDTRIP_SQL = PEAK_PERIOD_REPORT_SQL
 
