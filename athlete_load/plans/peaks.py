@@ -260,3 +260,35 @@ FEED_PEAK_EXPORT_SQL = f"""WITH {FEED_SERIES_CTE},
 long AS ({long_peaks_sql('win', {'m_per_min': ('d', _FEED_END, 'rate'), 'hs_m_per_min': ('h', _FEED_END, 'rate'),
                                  'sprint_m_per_min': ('s', _FEED_END, 'rate')})})
 """ + _report_select(["m_per_min", "hs_m_per_min", "sprint_m_per_min"], accel=False)
+
+WARMUP_EFFECT_SQL = f"WITH own AS ({PEAK_TRUE_INTENSITY_SQL}), parity AS ({PEAK_DISTANCE_SQL})" + """
+SELECT o.session, o.athlete, o.m_per_min AS own_peak, p.m_per_min AS parity_peak,
+  o.m_per_min - p.m_per_min AS hidden
+FROM own o LEFT JOIN parity p ON p.session = o.session AND p.athlete = o.athlete AND p.window_min = 1
+WHERE o.window_min = 1"""
+
+PEAK_VS_BEST_MINUTE_SQL = f"""WITH own AS ({PEAK_TRUE_INTENSITY_SQL}),
+{UNIT_SERIES_CTE}, {kinematics_cte('unit_series', 'kin')},
+m AS (SELECT session, athlete, {bucket_sql('t_ms')} AS bucket, sum(dist_nm) AS nm FROM kin
+      WHERE {bucket_sql('t_ms')} IS NOT NULL GROUP BY ALL),
+best AS (SELECT session, athlete, max(coalesce(nm, 0)) / 1e9 AS best_minute_m FROM m GROUP BY ALL)
+SELECT o.session, o.athlete, o.m_per_min AS peak_1min, b.best_minute_m,
+  CASE WHEN b.best_minute_m <> 0 THEN o.m_per_min / b.best_minute_m END AS ratio
+FROM own o LEFT JOIN best b USING (session, athlete) WHERE o.window_min = 1"""
+
+PEAK_RELATIVE_ZONES_SQL = f"""WITH {UNIT_SERIES_CTE},
+cur AS (SELECT athlete, coalesce(hs_ms, 5.5) AS hs_ms, coalesce(sprint_ms, 7.0) AS sprint_ms FROM speed_thresholds
+        QUALIFY row_number() OVER (PARTITION BY athlete ORDER BY set_on DESC, hs_ms DESC NULLS LAST,
+                                   sprint_ms DESC NULLS LAST) = 1),
+th AS (SELECT u.*, coalesce(c.hs_ms, 5.5) AS hs_ms, coalesce(c.sprint_ms, 7.0) AS sprint_ms
+       FROM unit_series u LEFT JOIN cur c USING (athlete)),
+{kinematics_cte('th', 'kin0')},
+kin AS (SELECT * REPLACE (
+    CASE WHEN v_u IS NULL THEN NULL WHEN v_u > CAST(round(hs_ms * 1e6) AS BIGINT) THEN dist_nm ELSE 0 END AS hs_nm,
+    CASE WHEN v_u IS NULL THEN NULL WHEN v_u > CAST(round(sprint_ms * 1e6) AS BIGINT) THEN dist_nm ELSE 0 END
+      AS sprint_nm) FROM kin0),
+{window_sums_cte('kin', 'win', {'h': 'hs_nm', 's': 'sprint_nm'})},
+long AS ({long_peaks_sql('win', {'hs_m_per_min': ('h', _OWN, 'rate'), 'sprint_m_per_min': ('s', _OWN, 'rate')})}),
+used AS (SELECT DISTINCT session, athlete, hs_ms, sprint_ms FROM th)
+SELECT l.session, l.athlete, l.window_min, u.hs_ms, u.sprint_ms, l.hs_m_per_min, l.sprint_m_per_min
+FROM long l JOIN used u USING (session, athlete) WHERE l.hs_m_per_min IS NOT NULL"""
