@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from athlete_load.functions.numbers import MICRO, MS_PER_S, NM_PER_M, fixed_to_double
 from athlete_load.operators.joins import join_side_table
 from athlete_load.operators.kinematics import kinematic_chunks, own_rows
-from athlete_load.operators.thresholds import current_thresholds, threshold_conflicts as conflicts
+from athlete_load.operators import thresholds as zones
 from athlete_load.plans.landing import latest_sessions
 from athlete_load.plans.peaks import PEAK_TRUE_INTENSITY_SQL, peak_true_intensity, unit_kinematics
 from athlete_load.plans.samples import _feed_kin
@@ -40,7 +40,7 @@ def session_load_totals(spark: SparkSession, tables_dir: str, settings: Settings
 
 def relative_zone_distances(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Zone distances per athlete session with each athlete's own current thresholds."""
-    th = current_thresholds(read_table(spark, tables_dir, "speed_thresholds"), settings).select(
+    th = zones.current_thresholds(read_table(spark, tables_dir, "speed_thresholds"), settings).select(
         "athlete", "hs_ms", "sprint_ms")
     samples = unit_series(read_table(spark, tables_dir, "unit_samples"), settings)
     samples = join_side_table(samples, th, ["athlete"]).fillna(
@@ -59,14 +59,14 @@ def drill_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tot.select(*SERIES, "drill_title", "samples", "active_s", "total_m", "hs_m", "sprint_m")
 
 
-def current_thresholds_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+def current_thresholds(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Each athlete's current individual thresholds, falling back to the squad zones."""
-    return current_thresholds(read_table(spark, tables_dir, "speed_thresholds"), settings)
+    return zones.current_thresholds(read_table(spark, tables_dir, "speed_thresholds"), settings)
 
 
 def threshold_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Athletes whose threshold history holds different values for the same day."""
-    return conflicts(read_table(spark, tables_dir, "speed_thresholds"))
+    return zones.threshold_conflicts(read_table(spark, tables_dir, "speed_thresholds"))
 
 
 def _dated_series(spark: SparkSession, tables_dir: str, series: DataFrame) -> DataFrame:
