@@ -65,3 +65,60 @@ def assert_same(spark_df, tables_dir: str, sql: str, key: list[str], rel: float
                 bad.append((kk, c, g[c], e[c]))
     assert not bad, f"{len(bad)} mismatches, first: {bad[:5]}"
     return len(got)
+
+
+def _plain(v):
+    """Rows, lists and dicts as hashable tuples; NaN as None; dates as text."""
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
+    if isinstance(v, dict):
+        return tuple(sorted((str(k), _plain(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x) for x in v)
+    if hasattr(v, "as_py"):
+        v = v.as_py()
+    return _norm(v)
+
+
+def _sort_key(row: tuple) -> tuple:
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, ""))
+        elif isinstance(v, float):
+            out.append((1, f"{v:.6g}"))
+        elif isinstance(v, (int,)) and not isinstance(v, bool):
+            out.append((1, f"{float(v):.6g}"))
+        else:
+            out.append((2, str(v)))
+    return tuple(out)
+
+
+def _deep_close(a, b, rel: float) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_deep_close(x, y, rel) for x, y in zip(a, b))
+    if hasattr(a, "isoformat") and isinstance(b, str) or hasattr(b, "isoformat") and isinstance(a, str):
+        return str(a) == str(b)
+    if _close(a, b, rel=rel):
+        return True
+    # DuckDB and Spark may render the same date or decimal differently.
+    return str(a) == str(b)
+
+
+def assert_same_rows(spark_df, tables_dir: str, sql: str, rel: float = 1e-9) -> int:
+    """The Spark result and the SQL result hold the same rows, as multisets.
+
+    Columns are matched by name; every column of the SQL result must be in the
+    Spark result. Floating values may differ within ``rel``.
+    """
+    cols, expected = duckdb_rows(tables_dir, sql)
+    missing_cols = [c for c in cols if c not in spark_df.columns]
+    assert not missing_cols, (missing_cols, spark_df.columns)
+    got = [tuple(_plain(r[c]) for c in cols) for r in spark_df.select(*cols).collect()]
+    exp = [tuple(_plain(v) for v in r) for r in expected]
+    assert len(got) == len(exp), f"row count: got {len(got)}, want {len(exp)}"
+    got.sort(key=_sort_key)
+    exp.sort(key=_sort_key)
+    bad = [(g, e) for g, e in zip(got, exp) if not _deep_close(g, e, rel)]
+    assert not bad, f"{len(bad)} of {len(exp)} rows differ, first: {bad[:3]}"
+    return len(got)
