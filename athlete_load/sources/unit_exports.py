@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from athlete_load.functions import names
 from athlete_load.functions.numbers import finite_or_null
+from athlete_load.operators.joins import join_side_table
 from athlete_load.operators.series import number_series
 from athlete_load.settings import DEFAULT, Settings
 
@@ -27,10 +28,11 @@ def distinct_lines(unit_rows: DataFrame) -> DataFrame:
     return unit_rows.dropDuplicates(["file_name", "line_no"])
 
 
-def with_name_keys(rows: DataFrame, name_col: str = "file_name") -> DataFrame:
+def name_keys(names_df: DataFrame, name_col: str = "file_name") -> DataFrame:
+    """Series keys parsed from each file name of ``names_df``."""
     name = F.col(name_col)
-    return rows.select(
-        "*",
+    return names_df.select(
+        name_col,
         names.export_name_fits(name).alias("_fits"),
         names.export_session(name).alias("session"),
         names.export_athlete(name).alias("athlete"),
@@ -39,6 +41,17 @@ def with_name_keys(rows: DataFrame, name_col: str = "file_name") -> DataFrame:
     )
 
 
+def with_name_keys(rows: DataFrame, name_col: str = "file_name") -> DataFrame:
+    """Add the series keys of each row's file name.
+
+    The name is parsed once per distinct file (a small aggregate with a map-side
+    combine) instead of once per sample, and the keys are joined back; the join
+    broadcasts the file table only when its measured size allows.
+    """
+    files = name_keys(rows.select(name_col).where(F.col(name_col).isNotNull()).distinct(), name_col)
+    return join_side_table(rows, files, [name_col], how="left").fillna(False, subset=["_fits"])
+
+
 def fitting_lines(unit_rows: DataFrame) -> DataFrame:
     """Distinct lines of files whose names fit the export pattern, with series keys."""
     return with_name_keys(distinct_lines(unit_rows)).filter(F.col("_fits"))
