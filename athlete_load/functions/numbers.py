@@ -39,14 +39,16 @@ def fixed_to_double(c: Column, scale: float) -> Column:
     return c.cast("double") / F.lit(float(scale))
 
 
-def round_half_even_ratio(num: Column, den: int) -> Column:
-    """num / den rounded to a whole number, ties to even, computed exactly on longs."""
-    d = F.lit(int(den)).cast("long")
-    r = F.pmod(num, d)
+def round_half_even_ratio_sql(num: str, den: int) -> str:
+    """SQL text of ``num / den`` rounded to a whole number, ties to even, exactly on longs.
+
+    ``num`` is the SQL text of a long expression; the result is a double, null
+    for a null ``num``. Text rather than a Column so that plans with many such
+    columns are built in one call per column.
+    """
+    d = int(den)
+    r = f"pmod({num}, {d}L)"
     # num - r is a multiple of den and far below 2**53, so the quotient is exact.
-    q = ((num - r) / d).cast("long")
-    twice = r * F.lit(2)
-    up = (twice > d) | ((twice == d) & (F.pmod(q, F.lit(2)) == 1))
-    return F.when(num.isNull(), F.lit(None)).otherwise(
-        (q + F.when(up, F.lit(1)).otherwise(F.lit(0))).cast("double")
-    )
+    q = f"CAST(({num} - {r}) / {d}L AS BIGINT)"
+    up = f"(2 * {r} > {d}L OR (2 * {r} = {d}L AND pmod({q}, 2L) = 1L))"
+    return f"CAST({q} + CASE WHEN {up} THEN 1L ELSE 0L END AS DOUBLE)"

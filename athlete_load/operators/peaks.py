@@ -22,6 +22,10 @@ say otherwise:
 Each chunk yields its partial maxima; under ``"propagate"`` only chunks up to
 and including the first one holding a missing value contribute. Both steps are
 aggregations with a map-side combine, so a long series never lands in one task.
+
+The per-window columns (metrics times window lengths) are written as SQL text,
+one parse per column, rather than composed from Column objects: that builds the
+same plan with a few dozen calls into the JVM instead of tens of thousands.
 """
 
 from __future__ import annotations
@@ -29,12 +33,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from athlete_load.functions.buckets import minute_bucket_ms
-from athlete_load.functions.numbers import MICRO, NM_PER_M, round_half_even_ratio
-from athlete_load.operators.series import CHUNK, OWN, chunk_window, running
+from athlete_load.functions.numbers import MICRO, NM_PER_M, round_half_even_ratio_sql
+from athlete_load.operators.series import CHUNK, OWN
 from athlete_load.settings import DEFAULT, Settings
 
 SERIES = ("session", "athlete")
@@ -66,6 +70,23 @@ def _divisor(metric: Metric, k: int, settings: Settings) -> int:
     return settings.window_rows(k) * MICRO
 
 
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def _spec(keys: Sequence[str], order: str, frame: str = "") -> str:
+    parts = ", ".join(_q(k) for k in keys)
+    return f"(PARTITION BY {parts} ORDER BY {_q(order)}{frame})"
+
+
+_RUNNING = " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_BEFORE = " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def _any(conds: Sequence[str]) -> str:
+    return "(" + " OR ".join(conds) + ")"
+
+
 def peak_windows(kin: DataFrame, settings: Settings = DEFAULT, *,
                  metrics: Sequence[Metric] = ALL_METRICS, keys: Sequence[str] = SERIES,
                  complete_end: bool = True, end_bucket: str | None = None) -> DataFrame:
@@ -75,94 +96,82 @@ def peak_windows(kin: DataFrame, settings: Settings = DEFAULT, *,
     ``window_min`` and ``<metric.name>_fx`` (null where the metric has no valid end),
     one row per series and window length with at least one valid end.
     """
-    w = chunk_window(keys)
-    run = running(keys)
+    chunk_keys = [*keys, CHUNK]
+    w = _spec(chunk_keys, "seq")
+    run = _spec(chunk_keys, "seq", _RUNNING)
     propagate = settings.nulls == "propagate"
     sources = sorted({m.missing for m in metrics})
 
-    extra = [end_bucket] if end_bucket else []
-    base_cols = list(dict.fromkeys([*keys, "seq", CHUNK, OWN, "v_u", "acc_u", *sources, *extra]))
-    df = kin.select(
-        *base_cols,
-        *[F.coalesce(F.sum(m.value).over(run), F.lit(0).cast("long")).alias(f"_c_{m.name}") for m in metrics],
-        *[F.max(F.col(s).isNull().cast("int")).over(run).alias(f"_seen_{s}") for s in sources],
-    )
-    conds: list[Column] = [F.col(OWN)]
+    base: Column = F.col(OWN)
     if complete_end:
-        conds += [F.col("v_u").isNotNull(), F.col("acc_u").isNotNull()]
+        base = base & F.col("v_u").isNotNull() & F.col("acc_u").isNotNull()
     if end_bucket:
-        conds.append(minute_bucket_ms(F.col(end_bucket), settings).isNotNull())
-    base = conds[0]
-    for c in conds[1:]:
-        base = base & c
+        base = base & minute_bucket_ms(F.col(end_bucket), settings).isNotNull()
+    df = kin.select(
+        *[_q(k) for k in dict.fromkeys([*keys, "seq", CHUNK, OWN, *sources])],
+        base.alias("_base"),
+        *[F.expr(f"coalesce(sum({_q(m.value)}) OVER {run}, 0L) AS {_q('_c_' + m.name)}") for m in metrics],
+        *[F.expr(f"max(CAST({_q(s)} IS NULL AS INT)) OVER {run} AS {_q('_seen_' + s)}") for s in sources],
+    )
 
     ends = []
     for k in settings.windows_min:
         n = settings.window_rows(k)
         first_end = settings.warmup_rows if settings.warmup == "longest" else n
         for m in metrics:
-            ok = base & (F.col("seq") >= F.lit(first_end))
+            ok = f"_base AND seq >= {first_end}"
             if propagate:
-                ok = ok & (F.col(f"_seen_{m.missing}") == 0)
-            c = F.col(f"_c_{m.name}")
-            win = c - F.coalesce(F.lag(c, n).over(w), F.lit(0).cast("long"))
-            ends.append(F.when(ok, win).alias(f"_e_{m.name}_{k}"))
+                ok += f" AND {_q('_seen_' + m.missing)} = 0"
+            c = _q(f"_c_{m.name}")
+            ends.append(F.expr(f"CASE WHEN {ok} THEN {c} - coalesce(lag({c}, {n}) OVER {w}, 0L) END "
+                               f"AS {_q(f'_e_{m.name}_{k}')}"))
     ends_df = df.select(
-        *keys, CHUNK, *ends,
-        *[F.when(F.col(OWN), F.col(s).isNull().cast("int")).alias(f"_null_{s}") for s in sources],
+        *[_q(k) for k in chunk_keys], *ends,
+        *[F.expr(f"CASE WHEN {_q(OWN)} THEN CAST({_q(s)} IS NULL AS INT) END AS {_q('_null_' + s)}")
+          for s in sources],
     )
-    per_chunk = ends_df.groupBy(*keys, CHUNK).agg(
-        *[F.max(f"_e_{m.name}_{k}").alias(f"_p_{m.name}_{k}") for k in settings.windows_min for m in metrics],
-        *[F.max(f"_null_{s}").alias(f"_has_{s}") for s in sources],
+    partial = [f"_p_{m.name}_{k}" for k in settings.windows_min for m in metrics]
+    per_chunk = ends_df.groupBy(*chunk_keys).agg(
+        *[F.expr(f"max({_q('_e_' + p[3:])}) AS {_q(p)}") for p in partial],
+        *[F.expr(f"max({_q('_null_' + s)}) AS {_q('_has_' + s)}") for s in sources],
     )
     if propagate:
-        before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+        before = _spec(keys, CHUNK, _BEFORE)
         per_chunk = per_chunk.select(
-            "*", *[F.coalesce(F.max(f"_has_{s}").over(before), F.lit(0)).alias(f"_prior_{s}") for s in sources])
-        cols = []
-        for k in settings.windows_min:
-            for m in metrics:
-                cols.append(F.when(F.col(f"_prior_{m.missing}") == 0, F.col(f"_p_{m.name}_{k}"))
-                            .alias(f"_p_{m.name}_{k}"))
-        per_chunk = per_chunk.select(*keys, *cols)
-    per_series = per_chunk.groupBy(*keys).agg(
-        *[F.max(f"_p_{m.name}_{k}").alias(f"_p_{m.name}_{k}")
-          for k in settings.windows_min for m in metrics])
-    rows = F.array(*[
-        F.struct(F.lit(k).cast("int").alias("window_min"),
-                 *[F.col(f"_p_{m.name}_{k}").alias(f"{m.name}_fx") for m in metrics])
-        for k in settings.windows_min
-    ])
-    long = per_series.select(*keys, F.inline(rows))
-    any_value = None
-    for m in metrics:
-        c = F.col(f"{m.name}_fx").isNotNull()
-        any_value = c if any_value is None else any_value | c
-    return long.filter(any_value)
+            *[_q(k) for k in keys],
+            *[F.expr(f"CASE WHEN coalesce(max({_q('_has_' + m.missing)}) OVER {before}, 0) = 0 "
+                     f"THEN {_q(f'_p_{m.name}_{k}')} END AS {_q(f'_p_{m.name}_{k}')}")
+              for k in settings.windows_min for m in metrics])
+    per_series = per_chunk.groupBy(*keys).agg(*[F.expr(f"max({_q(p)}) AS {_q(p)}") for p in partial])
+    structs = []
+    for k in settings.windows_min:
+        fields = ", ".join(f"'{m.name}_fx', {_q(f'_p_{m.name}_{k}')}" for m in metrics)
+        structs.append(f"named_struct('window_min', CAST({k} AS INT), {fields})")
+    long = per_series.select(*[_q(k) for k in keys], F.expr(f"inline(array({', '.join(structs)}))"))
+    return long.filter(F.expr(_any([f"{_q(m.name + '_fx')} IS NOT NULL" for m in metrics])))
 
 
 def peak_values(peaks: DataFrame, settings: Settings = DEFAULT, *,
                 metrics: Sequence[Metric] = ALL_METRICS, keys: Sequence[str] = SERIES) -> DataFrame:
     """Unrounded public values of ``peak_windows`` output."""
-    return peaks.select(*keys, "window_min", *[_value(m, settings).alias(m.name) for m in metrics])
+    return peaks.select(*[_q(k) for k in keys], "window_min",
+                        *[F.expr(f"{_value(m, settings)} AS {_q(m.name)}") for m in metrics])
 
 
-def _by_window(settings: Settings, fn) -> Column:
-    expr = None
-    for k in settings.windows_min:
-        cond = F.col("window_min") == F.lit(k)
-        expr = F.when(cond, fn(k)) if expr is None else expr.when(cond, fn(k))
-    return expr
+def _by_window(settings: Settings, fn) -> str:
+    """SQL CASE over ``window_min`` with ``fn(k)`` for each window length k."""
+    branches = " ".join(f"WHEN window_min = {k} THEN {fn(k)}" for k in settings.windows_min)
+    return f"CASE {branches} END"
 
 
-def _value(m: Metric, settings: Settings) -> Column:
-    fx = F.col(f"{m.name}_fx")
-    return _by_window(settings, lambda k: fx.cast("double") / F.lit(float(_divisor(m, k, settings))))
+def _value(m: Metric, settings: Settings) -> str:
+    fx = _q(f"{m.name}_fx")
+    return _by_window(settings, lambda k: f"CAST({fx} AS DOUBLE) / {float(_divisor(m, k, settings))!r}")
 
 
-def _below_limit(m: Metric, settings: Settings) -> Column:
-    fx = F.col(f"{m.name}_fx")
-    return _by_window(settings, lambda k: fx < F.lit(int(round(settings.max_rate * _divisor(m, k, settings)))))
+def _below_limit(m: Metric, settings: Settings) -> str:
+    fx = _q(f"{m.name}_fx")
+    return _by_window(settings, lambda k: f"{fx} < {int(round(settings.max_rate * _divisor(m, k, settings)))}L")
 
 
 def plausible_rounded(peaks: DataFrame, settings: Settings = DEFAULT, *,
@@ -175,16 +184,15 @@ def plausible_rounded(peaks: DataFrame, settings: Settings = DEFAULT, *,
     sums; mean accelerations are left unrounded.
     """
     strict = settings.keep == "all"
-    keep = None
-    for m in metrics:
-        t = F.coalesce(_below_limit(m, settings), F.lit(strict))
-        keep = t if keep is None else ((keep & t) if strict else (keep | t))
+    tests = [f"coalesce({_below_limit(m, settings)}, {str(strict).lower()})" for m in metrics]
+    keep = "(" + (" AND " if strict else " OR ").join(tests) + ")"
     out = []
     for m in metrics:
         if m.is_rate:
-            fx = F.col(f"{m.name}_fx")
-            out.append(_by_window(settings, lambda k, fx=fx, m=m: round_half_even_ratio(
-                fx, _divisor(m, k, settings))).alias(m.name))
+            fx = _q(f"{m.name}_fx")
+            value = _by_window(settings, lambda k, fx=fx, m=m: round_half_even_ratio_sql(
+                fx, _divisor(m, k, settings)))
         else:
-            out.append(_value(m, settings).alias(m.name))
-    return peaks.filter(keep).select(*keys, "window_min", *out)
+            value = _value(m, settings)
+        out.append(F.expr(f"{value} AS {_q(m.name)}"))
+    return peaks.filter(F.expr(keep)).select(*[_q(k) for k in keys], "window_min", *out)
