@@ -8,7 +8,7 @@ any length. Running sums and lags are taken inside bounded chunks of a series
 whose halo holds the longest window (see ``operators.series``); exact integer
 fixed point makes the differences exact.
 
-Validity of a window end r follows the original peak job unless the settings
+Validity of a window end r follows the classic peak report unless the settings
 say otherwise:
 
 * ``warmup="longest"``: r must be at least the longest window's length, for
@@ -179,7 +179,7 @@ def plausible_rounded(peaks: DataFrame, settings: Settings = DEFAULT, *,
     """The report form: the plausibility filter on unrounded values, then rounding.
 
     ``keep="any"`` keeps a row when any non-null metric is below ``max_rate``
-    (what the original job does); ``"all"`` when every non-null metric is.
+    (the classic report's rule); ``"all"`` when every non-null metric is.
     Distance rates are rounded to whole numbers, ties to even, from the exact
     sums; mean accelerations are left unrounded.
     """

@@ -1,7 +1,7 @@
 """Peak-period jobs: the highest rolling 1 to 10 minute intensities per athlete session.
 
 Each job takes the Spark session and the folder holding the club's tables.
-The main job, ``peak_period_report``, reproduces the original peak job's rules
+The main job, ``peak_period_report``, follows the classic peak rules
 (warm-up to the longest window, missing values hiding later windows, the
 "any metric below 250" plausibility filter, rounding ties to even);
 ``peak_true_intensity`` gives the natural reading (every window that fits,

@@ -24,7 +24,7 @@ class Settings:
     # Plausibility limit (m/min) of the peak and minute reports.
     max_rate: float = 250.0
     # "longest": every window must end at or after the longest window's length,
-    # as the original peak job does; "own": each window needs only its own length.
+    # as the classic peak report does; "own": each window needs only its own length.
     warmup: str = "longest"
     # Length (minutes) of the warm-up under "longest"; None means the longest window.
     warmup_min: int | None = None

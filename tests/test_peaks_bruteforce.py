@@ -134,7 +134,7 @@ def _expected(rows, settings: Settings):
     SMALL,
     SMALL.with_(warmup="own", nulls="zero"),
     SMALL.with_(max_speed_ms=None, warmup="own"),
-], ids=["original-rules", "every-window", "spikes-kept"])
+], ids=["classic-rules", "every-window", "spikes-kept"])
 def test_peaks_equal_direct_computation(spark, settings):
     rows = spark.createDataFrame(_rows(), SCHEMA)
     kin = kinematic_chunks(unit_series(rows, settings), settings)
