@@ -41,20 +41,23 @@ def name_keys(names_df: DataFrame, name_col: str = "file_name") -> DataFrame:
     )
 
 
-def with_name_keys(rows: DataFrame, name_col: str = "file_name") -> DataFrame:
+def with_name_keys(rows: DataFrame, name_col: str = "file_name", names_from: DataFrame | None = None) -> DataFrame:
     """Add the series keys of each row's file name.
 
     The name is parsed once per distinct file (a small aggregate with a map-side
     combine) instead of once per sample, and the keys are joined back; the join
-    broadcasts the file table only when its measured size allows.
+    broadcasts the file table only when its measured size allows. The file names
+    are taken from ``names_from`` when given (for example the undeduplicated
+    input, whose name column is read without any shuffle of the rows).
     """
-    files = name_keys(rows.select(name_col).where(F.col(name_col).isNotNull()).distinct(), name_col)
+    source = rows if names_from is None else names_from
+    files = name_keys(source.select(name_col).where(F.col(name_col).isNotNull()).distinct(), name_col)
     return join_side_table(rows, files, [name_col], how="left").fillna(False, subset=["_fits"])
 
 
 def fitting_lines(unit_rows: DataFrame) -> DataFrame:
     """Distinct lines of files whose names fit the export pattern, with series keys."""
-    return with_name_keys(distinct_lines(unit_rows)).filter(F.col("_fits"))
+    return with_name_keys(distinct_lines(unit_rows), names_from=unit_rows).filter(F.col("_fits"))
 
 
 def unit_series(unit_rows: DataFrame, settings: Settings = DEFAULT, *,
