@@ -28,16 +28,26 @@ def distinct_lines(unit_rows: DataFrame) -> DataFrame:
     return unit_rows.dropDuplicates(["file_name", "line_no"])
 
 
-def name_keys(names_df: DataFrame, name_col: str = "file_name") -> DataFrame:
-    """Series keys parsed from each file name of ``names_df``."""
+def name_keys(files: DataFrame, name_col: str = "file_name") -> DataFrame:
+    """Series keys parsed from each file name of ``files``.
+
+    ``files`` holds one row per file with ``_rows``, its number of rows. Every
+    key is gated on that per-file count: a predicate on a pure function of the
+    name (such as "the name fits" or "the session is not null") would otherwise
+    be moved below the per-file aggregate by the optimizer and copied onto the
+    sample side of the join, so the pattern would run once per sample instead
+    of once per file.
+    """
     name = F.col(name_col)
-    return names_df.select(
-        name_col,
-        names.export_name_fits(name).alias("_fits"),
-        names.export_session(name).alias("session"),
-        names.export_athlete(name).alias("athlete"),
-        names.export_order_name(name).alias("_order_name"),
-        names.export_part(name).alias("_part"),
+    gated = files.select(
+        name_col, F.when(F.col("_rows") > 0, names.export_name_fits(name)).otherwise(F.lit(False)).alias("_fits"))
+    fits = F.col("_fits")
+    return gated.select(
+        name_col, "_fits",
+        F.when(fits, names.export_session(name)).alias("session"),
+        F.when(fits, names.export_athlete(name)).alias("athlete"),
+        F.when(fits, names.export_order_name(name)).alias("_order_name"),
+        F.when(fits, names.export_part(name)).alias("_part"),
     )
 
 
@@ -51,8 +61,9 @@ def with_name_keys(rows: DataFrame, name_col: str = "file_name", names_from: Dat
     input, whose name column is read without any shuffle of the rows).
     """
     source = rows if names_from is None else names_from
-    files = name_keys(source.select(name_col).where(F.col(name_col).isNotNull()).distinct(), name_col)
-    return join_side_table(rows, files, [name_col], how="left").fillna(False, subset=["_fits"])
+    files = (source.select(name_col).where(F.col(name_col).isNotNull())
+             .groupBy(name_col).agg(F.count(F.lit(1)).alias("_rows")))
+    return join_side_table(rows, name_keys(files, name_col), [name_col], how="left").fillna(False, subset=["_fits"])
 
 
 def fitting_lines(unit_rows: DataFrame) -> DataFrame:
