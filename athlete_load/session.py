@@ -6,7 +6,11 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (partition coalescing, skew-join
 # splitting, runtime broadcast of small join sides) and UTC wall-clock handling.
+# Window partitions are bounded chunks of a series (``Settings.chunk_rows`` plus
+# a halo of the longest window), so each one is buffered in memory rather than
+# in the spillable buffer Spark switches to above 4,096 rows by default.
 JOB_CONF = {
+    "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

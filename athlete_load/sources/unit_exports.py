@@ -7,12 +7,12 @@ continue in a ``(2)`` file; both are resolved here into ordered series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from athlete_load.functions import names
 from athlete_load.functions.numbers import finite_or_null
-from athlete_load.operators.joins import join_side_table
+from athlete_load.operators.joins import BROADCAST_MAX_ROWS
 from athlete_load.operators.series import number_series
 from athlete_load.settings import DEFAULT, Settings
 
@@ -28,6 +28,15 @@ def distinct_lines(unit_rows: DataFrame) -> DataFrame:
     return unit_rows.dropDuplicates(["file_name", "line_no"])
 
 
+def _key_columns(name: Column, fits: Column) -> list[Column]:
+    return [
+        F.when(fits, names.export_session(name)).alias("session"),
+        F.when(fits, names.export_athlete(name)).alias("athlete"),
+        F.when(fits, names.export_order_name(name)).alias("_order_name"),
+        F.when(fits, names.export_part(name)).alias("_part"),
+    ]
+
+
 def name_keys(files: DataFrame, name_col: str = "file_name") -> DataFrame:
     """Series keys parsed from each file name of ``files``.
 
@@ -41,29 +50,30 @@ def name_keys(files: DataFrame, name_col: str = "file_name") -> DataFrame:
     name = F.col(name_col)
     gated = files.select(
         name_col, F.when(F.col("_rows") > 0, names.export_name_fits(name)).otherwise(F.lit(False)).alias("_fits"))
-    fits = F.col("_fits")
-    return gated.select(
-        name_col, "_fits",
-        F.when(fits, names.export_session(name)).alias("session"),
-        F.when(fits, names.export_athlete(name)).alias("athlete"),
-        F.when(fits, names.export_order_name(name)).alias("_order_name"),
-        F.when(fits, names.export_part(name)).alias("_part"),
-    )
+    return gated.select(name_col, "_fits", *_key_columns(name, F.col("_fits")))
 
 
-def with_name_keys(rows: DataFrame, name_col: str = "file_name", names_from: DataFrame | None = None) -> DataFrame:
+def with_name_keys(rows: DataFrame, name_col: str = "file_name", names_from: DataFrame | None = None,
+                   max_files: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Add the series keys of each row's file name.
 
-    The name is parsed once per distinct file (a small aggregate with a map-side
-    combine) instead of once per sample, and the keys are joined back; the join
-    broadcasts the file table only when its measured size allows. The file names
-    are taken from ``names_from`` when given (for example the undeduplicated
-    input, whose name column is read without any shuffle of the rows).
+    With up to ``max_files`` distinct files, each name is parsed once (a small
+    aggregate with a map-side combine) and the keys are broadcast back onto the
+    rows. With more files than that, each row's name is parsed where the row
+    is: a pattern match per row costs far less than shuffling every row to join
+    a file table too large to broadcast. The file names are taken from
+    ``names_from`` when given (for example the undeduplicated input, whose name
+    column is read without any shuffle of the rows).
     """
     source = rows if names_from is None else names_from
     files = (source.select(name_col).where(F.col(name_col).isNotNull())
              .groupBy(name_col).agg(F.count(F.lit(1)).alias("_rows")))
-    return join_side_table(rows, name_keys(files, name_col), [name_col], how="left").fillna(False, subset=["_fits"])
+    if files.limit(max_files + 1).count() <= max_files:
+        keyed = rows.join(F.broadcast(name_keys(files, name_col)), [name_col], "left")
+        return keyed.fillna(False, subset=["_fits"])
+    name = F.col(name_col)
+    fits = names.export_name_fits(name)
+    return rows.select("*", fits.alias("_fits"), *_key_columns(name, fits))
 
 
 def fitting_lines(unit_rows: DataFrame) -> DataFrame:
