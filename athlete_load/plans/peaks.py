@@ -123,14 +123,16 @@ FEED_PEAK_SCHEMA = T.StructType([f for f in REPORT_SCHEMA.fields if f.name != "a
 
 def feed_peak_export(spark: SparkSession, tables_dir: str, output: str | None = None,
                      run_date=None) -> DataFrame:
-    """The feed upload job: feed peaks exported as a CSV file named with the run date.
+    """The feed upload job: feed peaks exported as CSV in a folder named with the run date.
 
-    Re-running for the same landed files and date overwrites the same export.
-    Returns the exported rows as read back from the CSV.
+    The export is written by as many tasks as the result has partitions (no
+    single-task funnel), as part files of the dated folder. Re-running for the
+    same landed files and date overwrites the same export. Returns the exported
+    rows as read back from the CSV.
     """
     root = output or sinks.job_output(spark, "feed_peak_export", tables_dir)
     path = f"{root}/{sinks.dated_name('feed_peaks', run_date)}"
-    sinks.write_csv(feed_peaks(read_table(spark, tables_dir, "feed_samples")).coalesce(1), path)
+    sinks.write_csv(feed_peaks(read_table(spark, tables_dir, "feed_samples")), path)
     return sinks.read_csv(spark, path, FEED_PEAK_SCHEMA)
 
 
