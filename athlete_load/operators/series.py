@@ -9,7 +9,8 @@ never do that. Instead:
 * ``number_series`` gives every row its position ``seq`` in the series with a
   two-level scheme: rows are counted per block of source lines (a map-side
   combined aggregate), block offsets are a running sum over the small block
-  table, and each row adds its rank inside its bounded block.
+  table, and each row adds its rank inside its bounded block (read off the
+  line number when the block's lines are contiguous).
 * ``chunk_series`` cuts the numbered series into chunks of ``chunk_rows`` rows
   and copies the last ``halo_rows`` rows of each chunk into the next one, so
   that lags and trailing windows of up to ``halo_rows`` rows are computed
@@ -36,20 +37,30 @@ def number_series(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     The last ``order`` column must be an integer line number that, together with
     the other ``order`` columns, identifies a row within its series.
+
+    The block table holds each block's row count and its lowest and highest
+    line. A block whose lines are contiguous (count = highest - lowest + 1, the
+    usual case for a file read in full) gives each row its rank directly as
+    ``line - lowest + 1``; only the rows of blocks with gaps or interleaved
+    series are sorted and ranked by a window over their bounded block.
     """
     *outer, line = order
     rows = df.withColumn("_blk", F.floor(F.col(line) / F.lit(int(block_lines))).cast("long"))
     block_key = [*keys, *outer, "_blk"]
-    counts = rows.groupBy(*block_key).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = rows.groupBy(*block_key).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(line).alias("_lo"), F.max(line).alias("_hi"))
     before = Window.partitionBy(*keys).orderBy(*outer, "_blk").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.select(*block_key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    offsets = blocks.select(
+        *block_key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"), "_lo",
+        (F.col("_n") == F.col("_hi") - F.col("_lo") + F.lit(1)).alias("_dense"))
+    placed = rows.join(offsets, block_key)
+    dense = placed.filter(F.col("_dense")).withColumn(
+        "seq", (F.col("_off") + F.col(line) - F.col("_lo") + F.lit(1)).cast("long"))
     in_block = Window.partitionBy(*block_key).orderBy(line)
-    return (
-        rows.join(offsets, block_key)
-        .withColumn("seq", (F.col("_off") + F.row_number().over(in_block)).cast("long"))
-        .drop("_blk", "_off")
-    )
+    ranked = placed.filter(~F.col("_dense")).withColumn(
+        "seq", (F.col("_off") + F.row_number().over(in_block)).cast("long"))
+    return dense.unionByName(ranked).drop("_blk", "_off", "_lo", "_dense")
 
 
 def chunk_series(df: DataFrame, chunk_rows: int, halo_rows: int) -> DataFrame:
