@@ -84,6 +84,41 @@ def athlete_weekly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.sum("sprint_m").alias("sprint_m"), F.count(F.lit(1)).alias("sessions")))
 
 
+# Trailing spans (days, including the day itself) of the acute and chronic loads,
+# and the number of acute spans in the chronic one.
+ACUTE_DAYS = 7
+CHRONIC_DAYS = 28
+
+
+def load_trend(days: DataFrame) -> DataFrame:
+    """Add trailing acute (7-day) and chronic (28-day) loads and their ratio to daily totals.
+
+    ``days`` holds one row per athlete and ``day`` with ``day_m``. The sums run over
+    the trailing calendar days, the day included; days without a row add nothing.
+    ``acwr`` is the acute sum over the chronic sum's weekly mean, null when that
+    mean is 0. The window holds one row per athlete and day, so it is bounded by
+    the calendar, not by the number of samples.
+    """
+    by_day = Window.partitionBy("athlete").orderBy(F.unix_date("day"))
+    acute = F.sum("day_m").over(by_day.rangeBetween(-(ACUTE_DAYS - 1), 0))
+    chronic = F.sum("day_m").over(by_day.rangeBetween(-(CHRONIC_DAYS - 1), 0))
+    weekly_mean = F.col("chronic_28d_m") / F.lit(CHRONIC_DAYS / ACUTE_DAYS)
+    return (days.select("*", acute.alias("acute_7d_m"), chronic.alias("chronic_28d_m"))
+            .withColumn("acwr", F.when(weekly_mean != 0, F.col("acute_7d_m") / weekly_mean)))
+
+
+def athlete_load_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acute and chronic distance load per athlete and training day, and their ratio.
+
+    For every day on which an athlete has at least one dated session: the day's
+    total distance and session count, then ``load_trend``.
+    """
+    dated = _dated_series(spark, tables_dir, session_load_totals(spark, tables_dir))
+    days = dated.groupBy("athlete", F.col("session_date").alias("day")).agg(
+        F.sum("total_m").alias("day_m"), F.count(F.lit(1)).alias("sessions"))
+    return load_trend(days).select("athlete", "day", "day_m", "sessions", "acute_7d_m", "chronic_28d_m", "acwr")
+
+
 def _one_minute_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return peak_true_intensity(spark, tables_dir).filter(F.col("window_min") == 1)
 
@@ -160,6 +195,17 @@ SELECT athlete, CAST(date_trunc('week', session_date) AS DATE) AS week_start, su
   sum(hs_m) AS hs_m, sum(sprint_m) AS sprint_m, count(*) AS sessions
 FROM tot JOIN latest USING (session) GROUP BY athlete, week_start"""
 
+ATHLETE_LOAD_TREND_SQL = _UNIT_KIN + f", tot AS ({_TOTALS}), {_LATEST}" + """,
+d AS (SELECT athlete, session_date AS day, sum(total_m) AS day_m, count(*) AS sessions
+      FROM tot JOIN latest USING (session) GROUP BY athlete, session_date),
+w AS (SELECT *,
+  sum(day_m) OVER (PARTITION BY athlete ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+    AS acute_7d_m,
+  sum(day_m) OVER (PARTITION BY athlete ORDER BY day RANGE BETWEEN INTERVAL 27 DAY PRECEDING AND CURRENT ROW)
+    AS chronic_28d_m FROM d)
+SELECT athlete, day, day_m, sessions, acute_7d_m, chronic_28d_m,
+  CASE WHEN chronic_28d_m / 4.0 <> 0 THEN acute_7d_m / (chronic_28d_m / 4.0) END AS acwr FROM w"""
+
 CURRENT_THRESHOLDS_SQL = """SELECT athlete, coalesce(hs_ms, 5.5) AS hs_ms, coalesce(sprint_ms, 7.0) AS sprint_ms, set_on
 FROM speed_thresholds QUALIFY row_number() OVER (PARTITION BY athlete
   ORDER BY set_on DESC, hs_ms DESC NULLS LAST, sprint_ms DESC NULLS LAST) = 1"""
