@@ -89,12 +89,17 @@ def _any(conds: Sequence[str]) -> str:
 
 def peak_windows(kin: DataFrame, settings: Settings = DEFAULT, *,
                  metrics: Sequence[Metric] = ALL_METRICS, keys: Sequence[str] = SERIES,
-                 complete_end: bool = True, end_bucket: str | None = None) -> DataFrame:
+                 complete_end: bool = True, end_bucket: str | None = None,
+                 with_end: bool = False) -> DataFrame:
     """Per series and window length, the largest fixed-point window sum of each metric.
 
     ``kin`` comes from ``kinematics.kinematic_chunks``. Returns ``keys``,
     ``window_min`` and ``<metric.name>_fx`` (null where the metric has no valid end),
-    one row per series and window length with at least one valid end.
+    one row per series and window length with at least one valid end. With
+    ``with_end``, also ``<metric.name>_end_seq`` and ``<metric.name>_end_ms``: the
+    position and clock (ms) of the row where the best window ends, the earliest
+    such row on ties. The maxima are then taken over (sum, earlier end) pairs,
+    still partial per chunk and combined per series.
     """
     chunk_keys = [*keys, CHUNK]
     w = _spec(chunk_keys, "seq")
@@ -108,7 +113,7 @@ def peak_windows(kin: DataFrame, settings: Settings = DEFAULT, *,
     if end_bucket:
         base = base & minute_bucket_ms(F.col(end_bucket), settings).isNotNull()
     df = kin.select(
-        *[_q(k) for k in dict.fromkeys([*keys, "seq", CHUNK, OWN, *sources])],
+        *[_q(k) for k in dict.fromkeys([*keys, "seq", CHUNK, OWN, *sources, *(["t_ms"] if with_end else [])])],
         base.alias("_base"),
         *[F.expr(f"coalesce(sum({_q(m.value)}) OVER {run}, 0L) AS {_q('_c_' + m.name)}") for m in metrics],
         *[F.expr(f"max(CAST({_q(s)} IS NULL AS INT)) OVER {run} AS {_q('_seen_' + s)}") for s in sources],
@@ -126,13 +131,19 @@ def peak_windows(kin: DataFrame, settings: Settings = DEFAULT, *,
             ends.append(F.expr(f"CASE WHEN {ok} THEN {c} - coalesce(lag({c}, {n}) OVER {w}, 0L) END "
                                f"AS {_q(f'_e_{m.name}_{k}')}"))
     ends_df = df.select(
-        *[_q(k) for k in chunk_keys], *ends,
+        *[_q(k) for k in chunk_keys], *ends, *(["seq", "t_ms"] if with_end else []),
         *[F.expr(f"CASE WHEN {_q(OWN)} THEN CAST({_q(s)} IS NULL AS INT) END AS {_q('_null_' + s)}")
           for s in sources],
     )
     partial = [f"_p_{m.name}_{k}" for k in settings.windows_min for m in metrics]
+    def best(p: str) -> str:
+        e = _q("_e_" + p[3:])
+        if not with_end:
+            return f"max({e})"
+        return f"max(CASE WHEN {e} IS NOT NULL THEN named_struct('v', {e}, 's', -seq, 't', t_ms) END)"
+
     per_chunk = ends_df.groupBy(*chunk_keys).agg(
-        *[F.expr(f"max({_q('_e_' + p[3:])}) AS {_q(p)}") for p in partial],
+        *[F.expr(f"{best(p)} AS {_q(p)}") for p in partial],
         *[F.expr(f"max({_q('_null_' + s)}) AS {_q('_has_' + s)}") for s in sources],
     )
     if propagate:
@@ -145,17 +156,24 @@ def peak_windows(kin: DataFrame, settings: Settings = DEFAULT, *,
     per_series = per_chunk.groupBy(*keys).agg(*[F.expr(f"max({_q(p)}) AS {_q(p)}") for p in partial])
     structs = []
     for k in settings.windows_min:
-        fields = ", ".join(f"'{m.name}_fx', {_q(f'_p_{m.name}_{k}')}" for m in metrics)
+        if with_end:
+            fields = ", ".join(
+                f"'{m.name}_fx', {_q(f'_p_{m.name}_{k}')}.v, '{m.name}_end_seq', -{_q(f'_p_{m.name}_{k}')}.s, "
+                f"'{m.name}_end_ms', {_q(f'_p_{m.name}_{k}')}.t" for m in metrics)
+        else:
+            fields = ", ".join(f"'{m.name}_fx', {_q(f'_p_{m.name}_{k}')}" for m in metrics)
         structs.append(f"named_struct('window_min', CAST({k} AS INT), {fields})")
     long = per_series.select(*[_q(k) for k in keys], F.expr(f"inline(array({', '.join(structs)}))"))
     return long.filter(F.expr(_any([f"{_q(m.name + '_fx')} IS NOT NULL" for m in metrics])))
 
 
 def peak_values(peaks: DataFrame, settings: Settings = DEFAULT, *,
-                metrics: Sequence[Metric] = ALL_METRICS, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Unrounded public values of ``peak_windows`` output."""
+                metrics: Sequence[Metric] = ALL_METRICS, keys: Sequence[str] = SERIES,
+                extra: Sequence[str] = ()) -> DataFrame:
+    """Unrounded public values of ``peak_windows`` output, with ``extra`` columns kept."""
     return peaks.select(*[_q(k) for k in keys], "window_min",
-                        *[F.expr(f"{_value(m, settings)} AS {_q(m.name)}") for m in metrics])
+                        *[F.expr(f"{_value(m, settings)} AS {_q(m.name)}") for m in metrics],
+                        *[_q(c) for c in extra])
 
 
 def _by_window(settings: Settings, fn) -> str:

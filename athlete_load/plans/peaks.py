@@ -93,6 +93,25 @@ def peak_period_report(spark: SparkSession, tables_dir: str, settings: Settings
     return sinks.write_table(peak_summary(spark, tables_dir, settings), path, KEY)
 
 
+def peak_timing(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """When each distance peak happens, so analysts can see where in a session peaks fall.
+
+    Per athlete session and window length: the peak total-distance rate under the
+    main report's rules (unrounded, unfiltered), the positions of the first and
+    last rows of the best window (the earliest such window on ties) and the
+    device-clock time of its last row.
+    """
+    kin = unit_kinematics(spark, tables_dir, settings)
+    pk = peak_windows(kin, settings, metrics=[DISTANCE], with_end=True)
+    out = peak_values(pk, settings, metrics=[DISTANCE], extra=("m_per_min_end_seq", "m_per_min_end_ms"))
+    rows = F.col("window_min").cast("long") * F.lit(settings.samples_per_minute)
+    return out.select(
+        *KEY, "m_per_min",
+        (F.col("m_per_min_end_seq") - rows + F.lit(1)).alias("start_seq"),
+        F.col("m_per_min_end_seq").alias("end_seq"),
+        (F.col("m_per_min_end_ms").cast("double") / F.lit(1000.0)).alias("end_t_s"))
+
+
 def peak_summary_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary keeping only rows whose metrics are all below the plausibility limit."""
     return peak_summary(spark, tables_dir, DEFAULT.with_(keep="all"))
@@ -263,6 +282,18 @@ long AS ({long_peaks_sql('win', {'m_per_min': ('d', _FEED_END, 'rate'), 'hs_m_pe
                                  'sprint_m_per_min': ('s', _FEED_END, 'rate')})})
 """ + _report_select(["m_per_min", "hs_m_per_min", "sprint_m_per_min"], accel=False)
 
+_PEAK_ENDS = " UNION ALL ".join(
+    f"SELECT session, athlete, {k} AS window_min, seq, t_ms, d_{k} AS fx FROM win "
+    f"WHERE {_PARITY_DIST} AND d_{k} IS NOT NULL" for k in range(1, 11))
+PEAK_TIMING_SQL = f"""WITH {UNIT_SERIES_CTE},
+{kinematics_cte('unit_series', 'kin')},
+{window_sums_cte('kin', 'win', {'d': 'dist_nm'})},
+ends AS ({_PEAK_ENDS}),
+best AS (SELECT * FROM ends
+  QUALIFY row_number() OVER (PARTITION BY session, athlete, window_min ORDER BY fx DESC, seq) = 1)
+SELECT session, athlete, window_min, fx / (window_min * 1000000000.0) AS m_per_min,
+  seq - 600 * window_min + 1 AS start_seq, seq AS end_seq, t_ms / 1000.0 AS end_t_s FROM best"""
+
 WARMUP_EFFECT_SQL = f"WITH own AS ({PEAK_TRUE_INTENSITY_SQL}), parity AS ({PEAK_DISTANCE_SQL})" + """
 SELECT o.session, o.athlete, o.m_per_min AS own_peak, p.m_per_min AS parity_peak,
   o.m_per_min - p.m_per_min AS hidden

@@ -111,21 +111,23 @@ def _expected(rows, settings: Settings):
             first = settings.warmup_rows if settings.warmup == "longest" else n
             row = {}
             for name, (vals, missing) in values.items():
-                best = None
+                best = end = None
                 for r in range(1, len(items) + 1):
                     if r < first or v[r - 1] is None or acc[r - 1] is None:
                         continue
                     if settings.nulls == "propagate" and any(m is None for m in missing[:r]):
                         continue
                     total = sum(x for x in vals[r - n:r] if x is not None)
-                    best = total if best is None else max(best, total)
+                    if best is None or total > best:
+                        best, end = total, r
+                row[name + "_end"] = end
                 if best is None:
                     row[name] = None
                 elif name == "avg_accel":
                     row[name] = best / (n * 10**6)
                 else:
                     row[name] = best / (k * 10**9)
-            if any(x is not None for x in row.values()):
+            if any(row[m] is not None for m in values):
                 out[(*key, k)] = row
     return out
 
@@ -157,3 +159,17 @@ def test_series_numbering_crosses_blocks_and_parts(spark):
     assert got[30].t_s == _series(16, _series(30, 0.0, 1)[-1][0], 3)[0][0]
     # NaN speed is read as missing.
     assert got[20].speed_ms is None
+
+
+@pytest.mark.parametrize("settings", [SMALL, SMALL.with_(warmup="own", nulls="zero")],
+                         ids=["classic-rules", "every-window"])
+def test_peak_ends_equal_direct_computation(spark, settings):
+    rows = spark.createDataFrame(_rows(), SCHEMA)
+    kin = kinematic_chunks(unit_series(rows, settings), settings)
+    got = {(r.session, r.athlete, r.window_min): r.asDict()
+           for r in peak_windows(kin, settings, with_end=True).collect()}
+    want = _expected(_rows(), settings)
+    assert set(got) == set(want)
+    for key, row in want.items():
+        for m in ALL_METRICS:
+            assert got[key][f"{m.name}_end_seq"] == row[m.name + "_end"], (key, m.name)
