@@ -102,7 +102,9 @@ def orphan_session_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export files whose session code is missing from the session catalogue."""
     rows = read_table(spark, tables_dir, "unit_samples")
     per_file = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
-    per_file = per_file.filter(names.export_name_fits(F.col("file_name"))).withColumn(
+    # Gated on the per-file count so the name test stays above the aggregate (once per
+    # file) instead of being moved onto every row.
+    per_file = per_file.filter(F.when(F.col("rows") > 0, names.export_name_fits(F.col("file_name")))).withColumn(
         "session", names.export_session(F.col("file_name")))
     codes = read_table(spark, tables_dir, "sessions").select(F.col("session_code").alias("session")).distinct()
     return per_file.join(codes, "session", "left_anti").select("file_name", "session", "rows")
