@@ -141,10 +141,19 @@ def roster_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed player names that differ only in case or outer white space."""
-    feed = read_table(spark, tables_dir, "feed_samples").select("player_display_name")
-    keyed = feed.withColumn("name_key", names.name_key(F.col("player_display_name")))
-    return (keyed.groupBy("name_key").agg(F.count_distinct("player_display_name").alias("variants"),
-                                          F.count(F.lit(1)).alias("rows"))
+    return name_variants(read_table(spark, tables_dir, "feed_samples"))
+
+
+def name_variants(feed: DataFrame) -> DataFrame:
+    """Per normalised name with more than one spelling: the spellings and their rows.
+
+    Rows are first counted per distinct display name (a map-side combined
+    aggregate), so the name is normalised once per name, not once per row.
+    """
+    per_name = feed.groupBy("player_display_name").agg(F.count(F.lit(1)).alias("rows"))
+    keyed = per_name.select(
+        F.when(F.col("rows") > 0, names.name_key(F.col("player_display_name"))).alias("name_key"), "rows")
+    return (keyed.groupBy("name_key").agg(F.count(F.lit(1)).alias("variants"), F.sum("rows").alias("rows"))
             .filter(F.col("variants") > 1))
 
 

@@ -72,3 +72,13 @@ def test_session_report_index_matches_written_tables(spark, tables_root, tmp_pat
         if r.dist_m is not None:
             assert r.over_100 == (r.dist_m > 100)
             assert math.isclose(r.score, r.dist_m / 180.0)
+
+
+def test_name_variants_on_made_up_names(spark):
+    from athlete_load.plans.quality import name_variants
+    # Made-up player names for the test: case and outer-space variants of one name,
+    # a name with an inner double space (a different name), and a name with no variant.
+    names = ["Ana Lee", "ana lee", " ANA LEE\t", "Ana  Lee", "Bo Ng", "Ana Lee"]
+    feed = spark.createDataFrame([(n,) for n in names], "player_display_name string")
+    got = {r.name_key: (r.variants, r.rows) for r in name_variants(feed).collect()}
+    assert got == {"ana lee": (3, 4)}
