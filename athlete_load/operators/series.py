@@ -42,7 +42,10 @@ def number_series(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     line. A block whose lines are contiguous (count = highest - lowest + 1, the
     usual case for a file read in full) gives each row its rank directly as
     ``line - lowest + 1``; only the rows of blocks with gaps or interleaved
-    series are sorted and ranked by a window over their bounded block.
+    series are sorted and ranked by a window over their bounded block. The
+    offsets are joined back on the block key: broadcast while the planner's size
+    estimate allows, else a shuffle join on that key, which is also the
+    partitioning the in-block window needs, so it adds no further shuffle.
     """
     *outer, line = order
     rows = df.withColumn("_blk", F.floor(F.col(line) / F.lit(int(block_lines))).cast("long"))
