@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from athlete_load.functions.numbers import MICRO, MS_PER_S, NM_PER_M, fixed_to_double
 from athlete_load.operators.joins import join_side_table
-from athlete_load.operators.kinematics import kinematic_chunks, own_rows
+from athlete_load.operators.kinematics import kinematic_chunks, own_rows, threshold_micro
+from athlete_load.operators.series import OWN, chunk_window, running, with_carry
 from athlete_load.operators import thresholds as zones
 from athlete_load.plans.landing import latest_sessions
 from athlete_load.plans.peaks import PEAK_TRUE_INTENSITY_SQL, peak_true_intensity, unit_kinematics
@@ -119,6 +120,53 @@ def athlete_load_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_trend(days).select("athlete", "day", "day_m", "sessions", "acute_7d_m", "chronic_28d_m", "acwr")
 
 
+def _effort_runs(kin: DataFrame, zone_ms: float, name: str, min_samples: int,
+                 sample_period_s: float) -> DataFrame:
+    """Per series: the number of runs above ``zone_ms`` of at least ``min_samples``
+    consecutive samples, and their mean length in seconds.
+
+    ``kin`` is chunked with a one-row halo, so each chunk sees the sample before
+    its first own row. A run starts where a sample is above the zone and the one
+    before is not; run numbers are a running count of starts, carried across
+    chunks through a one-row-per-chunk table, so a run that crosses a chunk
+    boundary keeps one number and its rows combine in one aggregate.
+    """
+    above = F.coalesce(F.col("v_u") > threshold_micro(zone_ms), F.lit(False))
+    flagged = kin.withColumn("_above", above).withColumn(
+        "_start", F.col(OWN) & F.col("_above")
+        & ~F.coalesce(F.lag("_above").over(chunk_window(SERIES)), F.lit(False)))
+    carried = with_carry(flagged, SERIES, {"_starts": F.sum(F.col("_start").cast("long"))})
+    run = F.col("_starts_before") + F.sum(
+        F.when(F.col(OWN), F.col("_start").cast("long")).otherwise(F.lit(0))).over(running(SERIES))
+    runs = (carried.select(*SERIES, OWN, "_above", run.alias("_run"))
+            .filter(F.col(OWN) & F.col("_above"))
+            .groupBy(*SERIES, "_run").agg(F.count(F.lit(1)).alias("_n")))
+    return runs.filter(F.col("_n") >= F.lit(min_samples)).groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias(f"{name}_efforts"),
+        (F.avg("_n") * F.lit(sample_period_s)).alias(f"{name}_effort_mean_s"))
+
+
+def high_speed_efforts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT,
+                       min_effort_s: float = 1.0) -> DataFrame:
+    """High-speed and sprint efforts per athlete session.
+
+    An effort is a maximal run of consecutive samples whose speed (after spike
+    removal) is above the zone, lasting at least ``min_effort_s`` (counted in
+    samples). A missing speed ends a run. Every series gets a row: 0 efforts
+    and a null mean length when it has none.
+    """
+    kin = unit_kinematics(spark, tables_dir, settings, halo_rows=1)
+    min_samples = max(1, int(round(min_effort_s / settings.sample_period_s)))
+    series = own_rows(kin).groupBy(*SERIES).agg(F.count(F.lit(1)).alias("samples"))
+    hs = _effort_runs(kin, settings.hs_ms, "hs", min_samples, settings.sample_period_s)
+    sprint = _effort_runs(kin, settings.sprint_ms, "sprint", min_samples, settings.sample_period_s)
+    out = series.join(hs, SERIES, "left").join(sprint, SERIES, "left")
+    return out.select(*SERIES, F.coalesce(F.col("hs_efforts"), F.lit(0)).cast("long").alias("hs_efforts"),
+                      "hs_effort_mean_s",
+                      F.coalesce(F.col("sprint_efforts"), F.lit(0)).cast("long").alias("sprint_efforts"),
+                      "sprint_effort_mean_s")
+
+
 def _one_minute_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return peak_true_intensity(spark, tables_dir).filter(F.col("window_min") == 1)
 
@@ -206,6 +254,28 @@ w AS (SELECT *,
 SELECT athlete, day, day_m, sessions, acute_7d_m, chronic_28d_m,
   CASE WHEN chronic_28d_m / 4.0 <> 0 THEN acute_7d_m / (chronic_28d_m / 4.0) END AS acwr FROM w"""
 
+HIGH_SPEED_EFFORTS_SQL = _UNIT_KIN + """,
+a AS (SELECT session, athlete, seq, coalesce(v_u > 5500000, false) AS hs, coalesce(v_u > 7000000, false) AS sp
+      FROM kin),
+p AS (SELECT *, coalesce(lag(hs) OVER w, false) AS hs_prev, coalesce(lag(sp) OVER w, false) AS sp_prev
+      FROM a WINDOW w AS (PARTITION BY session, athlete ORDER BY seq)),
+b AS (SELECT *,
+  sum(CASE WHEN hs AND NOT hs_prev THEN 1 ELSE 0 END)
+    OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hs_run,
+  sum(CASE WHEN sp AND NOT sp_prev THEN 1 ELSE 0 END)
+    OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sp_run
+  FROM p WINDOW w AS (PARTITION BY session, athlete ORDER BY seq)),
+hr AS (SELECT session, athlete, hs_run, count(*) AS n FROM b WHERE hs GROUP BY session, athlete, hs_run),
+sr AS (SELECT session, athlete, sp_run, count(*) AS n FROM b WHERE sp GROUP BY session, athlete, sp_run),
+he AS (SELECT session, athlete, count(*) AS hs_efforts, avg(n) * 0.1 AS hs_effort_mean_s
+       FROM hr WHERE n >= 10 GROUP BY session, athlete),
+se AS (SELECT session, athlete, count(*) AS sprint_efforts, avg(n) * 0.1 AS sprint_effort_mean_s
+       FROM sr WHERE n >= 10 GROUP BY session, athlete),
+ser AS (SELECT DISTINCT session, athlete FROM kin)
+SELECT s.session, s.athlete, coalesce(he.hs_efforts, 0) AS hs_efforts, he.hs_effort_mean_s,
+  coalesce(se.sprint_efforts, 0) AS sprint_efforts, se.sprint_effort_mean_s
+FROM ser s LEFT JOIN he USING (session, athlete) LEFT JOIN se USING (session, athlete)"""
+
 CURRENT_THRESHOLDS_SQL = """SELECT athlete, coalesce(hs_ms, 5.5) AS hs_ms, coalesce(sprint_ms, 7.0) AS sprint_ms, set_on
 FROM speed_thresholds QUALIFY row_number() OVER (PARTITION BY athlete
   ORDER BY set_on DESC, hs_ms DESC NULLS LAST, sprint_ms DESC NULLS LAST) = 1"""
