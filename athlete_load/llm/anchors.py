@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from athlete_load.llm.arrays import slices, text_bytes
 
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 # Anchors found in more blocks than this are common passages; their windows are
 # filed one by one under their own hash, and so spread over many groups.
 COMMON_BLOCKS = 200
@@ -125,7 +125,7 @@ Reader = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 def read_slices(table: pa.Table, read: Reader) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """First row, bytes, byte offsets, symbols and symbol offsets of bounded slices of a block."""
     data, at = text_bytes(table["body"])
-    for low, high in slices(at, 1 << 20):
+    for low, high in slices(at, 1 << 19):
         part, inner = data[at[low]:at[high]], at[low:high + 1] - at[low]
         yield low, part, inner, *read(part, inner)
 

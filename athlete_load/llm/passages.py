@@ -130,7 +130,7 @@ def repeated_spans(blocks: DataFrame, n_blocks: int, least: int) -> DataFrame:
         pick, "anchor long, body binary, twice boolean, block int, id long, copy int, first long, stop long")
 
     def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["anchor"], rows=8_000):
+        for table in whole_groups(batches, ["anchor"], rows=4_000):
             later = table.filter(pc.is_null(table["body"]))
             yield from later.select(names[3:]).to_batches()
             yield from _spans(table.filter(pc.is_valid(table["body"])), least)
