@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from athlete_load.llm.arrays import slices, text_bytes
 
 SPACE = "▁"  # stands for a space in pieces
-CACHED_UNITS = 300_000
+CACHED_UNITS = 800_000
 INDEX_BYTES = 400_000  # text indexed together
 
 
@@ -160,7 +160,7 @@ class PieceModel:
         split = [_UNITS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > CACHED_UNITS:
             self.known.clear()
-        if len(self.fits) > 4 * CACHED_UNITS:
+        if len(self.fits) > 2 * CACHED_UNITS:
             self.fits.clear()
         new: list[str] = []
         held = 0
