@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from athlete_load.llm.arrays import slices, text_bytes
 
-BLOCK_BYTES = 4_000_000
-# Anchors found in more blocks than this are common passages; their windows are
-# filed one by one under their own hash, and so spread over many groups.
-COMMON_BLOCKS = 200
+BLOCK_BYTES = 8_000_000
+# Anchors with more runs than this are common passages; their windows are filed one
+# by one under their own hash, and so spread over many groups.
+COMMON_RUNS = 20_000
 
 _ODD = np.random.default_rng(17).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 _NO_ID = -(1 << 63)
@@ -137,7 +137,7 @@ def repeated_anchors(blocks: DataFrame, n_blocks: int, read: Reader, window: int
         block = table["block"][0].as_py()
         found = [anchor_runs(*symbols, window, gram) for _, _, _, *symbols in read_slices(table, read)]
         anchors, counts = np.unique(np.concatenate([r.anchor for r in found]), return_counts=True)
-        again = np.isin(anchors, np.concatenate([r.anchor[r.twice] for r in found])) | (counts > 1)
+        counts += np.isin(anchors, np.concatenate([r.anchor[r.twice] for r in found]))
         bucket = (anchors % np.uint64(n_blocks)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         cuts = np.flatnonzero(np.r_[True, np.diff(bucket[order]) != 0, True]) if len(order) else np.zeros(1, int)
@@ -145,22 +145,21 @@ def repeated_anchors(blocks: DataFrame, n_blocks: int, read: Reader, window: int
         return pa.table({
             "bucket": pa.array([bucket[p[0]] for p in parts], pa.int32()), "block": pa.array([block] * len(parts), pa.int32()),
             "anchors": pa.array([anchors[p].tobytes() for p in parts], pa.binary()),
-            "again": pa.array([again[p].tobytes() for p in parts], pa.binary())})
+            "runs": pa.array([counts[p].astype(np.int32).tobytes() for p in parts], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
         asked = [np.frombuffer(x, np.uint64) for x in table["anchors"].to_pylist()]
-        again = np.concatenate([np.frombuffer(x, bool) for x in table["again"].to_pylist()])
-        keys, at, counts = np.unique(np.concatenate(asked), return_inverse=True, return_counts=True)
-        repeated = counts > 1
-        repeated[at[again]] = True
+        runs = np.concatenate([np.frombuffer(x, np.int32) for x in table["runs"].to_pylist()])
+        _, at = np.unique(np.concatenate(asked), return_inverse=True)
+        total = np.bincount(at, runs)
         marks = np.split(at, np.cumsum([len(a) for a in asked])[:-1])
         return pa.table({
             "block": table["block"],
-            "anchors": pa.array([a[repeated[m]].tobytes() for a, m in zip(asked, marks)], pa.binary()),
-            "common": pa.array([a[counts[m] > COMMON_BLOCKS].tobytes() for a, m in zip(asked, marks)], pa.binary())})
+            "anchors": pa.array([a[total[m] > 1].tobytes() for a, m in zip(asked, marks)], pa.binary()),
+            "common": pa.array([a[total[m] > COMMON_RUNS].tobytes() for a, m in zip(asked, marks)], pa.binary())})
 
     return blocks.groupBy("block").applyInArrow(
-        ask, "bucket int, block int, anchors binary, again binary").groupBy("bucket").applyInArrow(
+        ask, "bucket int, block int, anchors binary, runs binary").groupBy("bucket").applyInArrow(
         answer, "block int, anchors binary, common binary")
 
 

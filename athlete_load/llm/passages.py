@@ -62,18 +62,21 @@ def suffix_array(data: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray
     return order, common
 
 
-def maximal_repeats(data: np.ndarray, left: np.ndarray, least: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Length and all places of each maximal repeat.
+def maximal_repeats(data: np.ndarray, left: np.ndarray, least: int,
+                    age: np.ndarray) -> Iterator[tuple[int, np.ndarray, list[int]]]:
+    """Length and all places of each maximal repeat, and those it is the longest earlier match of.
 
     ``data`` holds strings that end with a stop byte; ``left`` is how many bytes of its
-    string each place has from there on. ``least`` is the shortest length that counts.
+    string each place has from there on; ``age`` orders the places. Intervals within an
+    interval come first, and hand only their earliest place on to it, so the third parts
+    together name each place once at most.
     """
     order, common = suffix_array(data, int(left.max()))
     inside = np.flatnonzero(left[order] >= least)
     if len(inside) < 2:
         return
     # Places too near their string's end never stand between two that share enough.
-    common = np.minimum.reduceat(common, inside[:-1]) if len(inside) > 1 else common[:0]
+    common = np.minimum.reduceat(common[:inside[-1]], inside[:-1])
     order = order[inside]
     common = np.minimum(common, np.minimum(left[order[:-1]], left[order[1:]]))
     before = np.where(order > 0, data[order - 1], _STOP)
@@ -84,15 +87,20 @@ def maximal_repeats(data: np.ndarray, left: np.ndarray, least: np.ndarray) -> It
     ends = np.flatnonzero(shared[:-1] & ~shared[1:])
     some = changes[ends] > changes[starts]
     for low, high in zip(starts[some].tolist(), ends[some].tolist()):
-        stack: list[tuple[int, int]] = []
+        ages = age[order[low:high + 1]].tolist()
+        stack: list[tuple[int, int, list[int]]] = []
         for at, depth in enumerate([*common[low:high].tolist(), 0], low):
-            first = at
+            first, carried = at, at
             while stack and stack[-1][0] > depth:
-                length, first = stack.pop()
+                length, first, open_ = stack.pop()
+                open_.append(carried)
+                carried = min(open_, key=lambda i: ages[i - low])
                 if changes[at] > changes[first]:
-                    yield length, order[first:at + 1]
-            if depth and (not stack or stack[-1][0] < depth):
-                stack.append((depth, first))
+                    yield length, order[first:at + 1], [int(order[i]) for i in open_ if i != carried]
+            if stack and stack[-1][0] == depth:
+                stack[-1][2].append(carried)
+            elif depth:
+                stack.append((depth, first, [carried]))
 
 
 def repeated_spans(blocks: DataFrame, n_blocks: int, least: int) -> DataFrame:
@@ -177,13 +185,14 @@ def _spans(table: pa.Table, least: int) -> Iterator[pa.RecordBatch]:
     age = np.empty(len(data), np.int64)
     row = kept[string]
     age[np.lexsort((place[2][row] + offset, place[1][row], place[0][row]))] = np.arange(len(data))
-    places, lengths = [], []
-    for length, at in maximal_repeats(data, left, least):
-        later = np.delete(at, np.argmin(age[at]))
-        places.append(later)
-        lengths.append(np.full(len(later), length))
+    places: list[int] = []
+    lengths: list[int] = []
+    for length, _, later in maximal_repeats(data, left, least, age):
+        places += later
+        lengths += [length] * len(later)
     if places:
-        found, length = np.concatenate(places), np.concatenate(lengths)
+        found = np.array(places)
+        length = np.array(lengths)
         # Spans of one string, joined.
         first, stop = united(found, found + length)
         yield from _batch(table, kept[string[first]], offset[first], stop - first)
