@@ -16,6 +16,20 @@ EXPORT_NAME_PATTERN = r"^([^ ]+) Export for ([^ ]+) ([^ ]+) ([^ ]+)( \(2\))?\.(?
 SECOND_PART_SUFFIX = r" \(2\)(\.(?i:csv))$"
 
 
+# Characters whose case folding is more than their lower-case form.
+CASE_FOLDS = {"ß": "ss", "ς": "σ"}
+
+
+def decoded_path(uri: Column) -> Column:
+    """A file URI as a plain path: percent-escapes decoded, a literal '+' kept."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def trimmed(text: Column) -> Column:
+    """Text without outer white space of any kind."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
 def base_name(path: Column) -> Column:
     """The file name after the last '/'."""
     return F.regexp_extract(path, r"([^/]*)$", 1)
@@ -34,6 +48,11 @@ def export_name_fits(name: Column) -> Column:
     return F.coalesce(name.rlike(EXPORT_NAME_PATTERN), F.lit(False))
 
 
+def landed_name_fits(name: Column) -> Column:
+    """Whether a landed raw file is an export; continuation files (`` (2)``) aren't."""
+    return export_name_fits(name) & ~name.rlike(SECOND_PART_SUFFIX)
+
+
 def _token(name: Column, i: int) -> Column:
     return F.when(export_name_fits(name), F.regexp_extract(name, EXPORT_NAME_PATTERN, i))
 
@@ -82,5 +101,7 @@ def feed_file_session(name: Column) -> Column:
 
 def name_key(display_name: Column) -> Column:
     """A display name trimmed of outer white space and case-folded."""
-    trimmed = F.regexp_replace(display_name, r"(?U)^\s+|\s+$", "")
-    return F.lower(trimmed)
+    folded = F.lower(trimmed(display_name))
+    for letter, fold in CASE_FOLDS.items():
+        folded = F.replace(folded, F.lit(letter), F.lit(fold))
+    return folded

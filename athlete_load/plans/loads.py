@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from athlete_load.functions.numbers import MICRO, MS_PER_S, NM_PER_M, fixed_to_double
 from athlete_load.operators.joins import join_side_table
 from athlete_load.operators.kinematics import kinematic_chunks, own_rows, threshold_micro
+from athlete_load.operators.peaks import DISTANCE
 from athlete_load.operators.series import OWN, chunk_window, running, with_carry
 from athlete_load.operators import thresholds as zones
 from athlete_load.plans.landing import latest_sessions
-from athlete_load.plans.peaks import PEAK_TRUE_INTENSITY_SQL, peak_true_intensity, unit_kinematics
+from athlete_load.plans.peaks import PEAK_TRUE_INTENSITY_SQL, TRUE_INTENSITY, peak_true_intensity, unit_kinematics
 from athlete_load.plans.samples import _feed_kin
 from athlete_load.plans.sql_common import FEED_SERIES_CTE, UNIT_SERIES_CTE, kinematics_cte
 from athlete_load.settings import DEFAULT, Settings
@@ -168,7 +169,7 @@ def high_speed_efforts(spark: SparkSession, tables_dir: str, settings: Settings
 
 
 def _one_minute_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return peak_true_intensity(spark, tables_dir).filter(F.col("window_min") == 1)
+    return peak_true_intensity(spark, tables_dir, TRUE_INTENSITY.with_(windows_min=(1,)), metrics=[DISTANCE])
 
 
 def session_kind_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,8 +208,8 @@ def season_best_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def squad_peak_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top rostered athletes of each squad by their best one-minute peak rate."""
-    best = season_best(_one_minute_peaks(spark, tables_dir)).select(
-        F.col("athlete").alias("display_name"), F.col("best_m_per_min").alias("best"))
+    best = _one_minute_peaks(spark, tables_dir).groupBy(F.col("athlete").alias("display_name")).agg(
+        F.max("m_per_min").alias("best"))
     roster = read_table(spark, tables_dir, "athletes").select("athlete_id", "display_name", "squad")
     ranked = roster.join(best, "display_name").withColumn(
         "rank", F.row_number().over(Window.partitionBy("squad").orderBy(F.col("best").desc(), "athlete_id")))

@@ -10,6 +10,8 @@ missing values add nothing).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ from athlete_load.functions.numbers import MICRO, NM_PER_M
 from athlete_load.operators.joins import join_side_table
 from athlete_load.operators.kinematics import kinematic_chunks, own_rows, threshold_micro
 from athlete_load.operators.peaks import (ACCEL, ALL_METRICS, DISTANCE, DISTANCE_METRICS, HIGH_SPEED, SPRINT,
-                                          peak_values, peak_windows, plausible_rounded)
+                                          Metric, peak_values, peak_windows, plausible_rounded)
 from athlete_load.operators.thresholds import current_thresholds
 from athlete_load.plans.sql_common import (FEED_SERIES_CTE, UNIT_SERIES_CTE, kinematics_cte, long_peaks_sql,
                                            round_even_sql, window_sums_cte, bucket_sql)
@@ -117,10 +119,11 @@ def peak_summary_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return peak_summary(spark, tables_dir, DEFAULT.with_(keep="all"))
 
 
-def peak_true_intensity(spark: SparkSession, tables_dir: str, settings: Settings = TRUE_INTENSITY) -> DataFrame:
+def peak_true_intensity(spark: SparkSession, tables_dir: str, settings: Settings = TRUE_INTENSITY,
+                        metrics: Sequence[Metric] = ALL_METRICS) -> DataFrame:
     """Every window that fits counts, and missing samples add nothing; unrounded, unfiltered."""
     kin = unit_kinematics(spark, tables_dir, settings)
-    return peak_values(peak_windows(kin, settings, complete_end=False), settings)
+    return peak_values(peak_windows(kin, settings, metrics=metrics, complete_end=False), settings, metrics=metrics)
 
 
 def report_peaks(spark: SparkSession, tables_dir: str, settings: Settings = NO_SPIKE_REMOVAL) -> DataFrame:
