@@ -15,6 +15,7 @@ from which the canonical code follows.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ MAX_BITS = 18        # longest code; the decoding table has 2 ** MAX_BITS entrie
 CHECKPOINT = 512     # ids between two noted bit offsets
 BLOCK_IDS = 500_000  # a block is closed at the document that reaches this many ids
 END_ID = 2
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 class WordEncoder:
@@ -54,7 +55,7 @@ class WordEncoder:
                 self.known.clear()
                 new = list(set(words))
             found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
         return b"".join(map(self.known.__getitem__, words))
 
 
