@@ -17,6 +17,7 @@ from __future__ import annotations
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,12 @@ class WordEncoder:
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this Python process; later tasks go on with the words it knows."""
+    return WordEncoder(tokenizer_file)
+
+
 def token_blocks(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokenize in ascending id order into blocks ``(part, block, doc_ids, doc_sizes, ids)``."""
     ordered = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("body")).repartitionByRange(
@@ -71,7 +78,7 @@ def token_blocks(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", t
         from pyspark import TaskContext
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, part, block = WordEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, block = word_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         names: list = []
         sizes: list[int] = []
         ids: list[bytes] = []
