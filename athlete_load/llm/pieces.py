@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -179,6 +180,12 @@ class PieceModel:
         return b"".join(map(self.spelled.__getitem__, ids.tolist()))[1:].decode(errors="replace")
 
 
+@lru_cache(maxsize=1)
+def piece_model(model_file: str) -> PieceModel:
+    """The model of this Python process; later tasks go on with the words it knows."""
+    return PieceModel(model_file)
+
+
 # Spaces and the word after them, a newline, or spaces that no word follows.
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
 
@@ -196,7 +203,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataF
     place = names.index(text)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_file)
+        model = piece_model(model_file)
         for batch in batches:
             _, at = text_bytes(batch.column(place))
             for low, high in slices(at, 4 << 20):
