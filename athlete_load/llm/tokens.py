@@ -14,6 +14,8 @@ from which the canonical code follows.
 
 from __future__ import annotations
 
+import re
+import string
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
@@ -38,17 +40,31 @@ class WordEncoder:
     """Token ids of texts whose tokenizer never joins text across white space.
 
     Each different word is tokenized once and remembered; the memory is emptied
-    when it is full.
+    when it is full. Where the tokenizer ignores case and starts anew at a mark
+    after an ASCII letter or digit, words are told apart without regard to those.
     """
 
+    MARK = re.compile(rb"(?<=[A-Za-z0-9])(?=[!-/:-@[-`{-~])")
+
     def __init__(self, tokenizer_file: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[bytes, bytes] = {}
+        normal, pieces = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.ignores_case = bool(normal) and normal.normalize_str(string.ascii_uppercase) == string.ascii_lowercase
+        self.parts_marks = bool(pieces) and all(
+            len(pieces.pre_tokenize_str(c + mark)) == 2 for c in "a0" for mark in string.punctuation)
+        self.whole = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, text: bytes) -> bytes:
         """The ids of one text as little-endian unsigned 32-bit numbers."""
+        lower = text.lower()
+        if not any(token in lower for token in self.whole):  # such tokens are found before the text is parted
+            if self.ignores_case and b"\xcc" not in text:  # the first byte of accents that could join a letter
+                text = lower
+            if self.parts_marks:
+                text = self.MARK.sub(b" ", text)
         words = text.split()
         new = list(set(words).difference(self.known))
         if new:
