@@ -44,7 +44,7 @@ class WordEncoder:
     after an ASCII letter or digit, words are told apart without regard to those.
     """
 
-    MARK = re.compile(rb"(?<=[A-Za-z0-9])(?=[!-/:-@[-`{-~])")
+    MARK = re.compile(rb"(?=[!-/:-@[-`{-~])(?<=[A-Za-z0-9])")
 
     def __init__(self, tokenizer_file: str) -> None:
         from tokenizers import Tokenizer
