@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from athlete_load.llm.arrays import slices, text_bytes
 from athlete_load.llm.storage import stored
 from athlete_load.operators.joins import join_side_table
 
@@ -34,6 +35,7 @@ CHECKPOINT = 512     # ids between two noted bit offsets
 BLOCK_IDS = 500_000  # a block is closed at the document that reaches this many ids
 END_ID = 2
 CACHED_WORDS = 1_000_000
+SLICE_BYTES = 1 << 20  # text whose new words are tokenized together
 
 
 class WordEncoder:
@@ -57,23 +59,26 @@ class WordEncoder:
             len(pieces.pre_tokenize_str(c + mark)) == 2 for c in "a0" for mark in string.punctuation)
         self.whole = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of one text as little-endian unsigned 32-bit numbers."""
+    def _words(self, text: bytes) -> list[bytes]:
         lower = text.lower()
         if not any(token in lower for token in self.whole):  # such tokens are found before the text is parted
             if self.ignores_case and b"\xcc" not in text:  # the first byte of accents that could join a letter
                 text = lower
             if self.parts_marks:
                 text = self.MARK.sub(b" ", text)
-        words = text.split()
-        new = list(set(words).difference(self.known))
+        return text.split()
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        split = [self._words(text) for text in texts]
+        new = list(set().union(*split).difference(self.known))
         if new:
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-                new = list(set(words))
+                new = list(set().union(*split))
             found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
             self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
-        return b"".join(map(self.known.__getitem__, words))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -108,13 +113,16 @@ def token_blocks(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", t
 
         small = encoder.tokenizer.get_vocab_size() <= 1 << 16
         for batch in batches:
-            for name, body in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
-                ids.append(encoder.encode(body.as_py() or b"") + end)
-                names.append(name)
-                sizes.append(len(ids[-1]) // 4)
-                if sum(sizes[-1:]) >= BLOCK_IDS or len(sizes) % 64 == 0 and sum(sizes) >= BLOCK_IDS:
-                    yield packed()
-                    names, sizes, ids, block = [], [], [], block + 1
+            bodies = batch.column(1).cast(pa.binary())
+            for low, high in slices(text_bytes(bodies)[1], SLICE_BYTES):
+                texts = [body or b"" for body in bodies.slice(low, high - low).to_pylist()]
+                for name, coded in zip(batch.column(0).slice(low, high - low).to_pylist(), encoder.encode(texts)):
+                    ids.append(coded + end)
+                    names.append(name)
+                    sizes.append(len(ids[-1]) // 4)
+                    if sizes[-1] >= BLOCK_IDS or len(sizes) % 64 == 0 and sum(sizes) >= BLOCK_IDS:
+                        yield packed()
+                        names, sizes, ids, block = [], [], [], block + 1
         if names:
             yield packed()
 

@@ -141,9 +141,8 @@ def test_words_encode_like_whole_texts():
     special = next(iter(encoder.tokenizer.get_added_tokens_decoder().values())).content
     texts = ["It's, IT'S; don't! (x) 3.5% co-op a_b", "a\u0301, H\u0331x e\u0301. \u201cq\u201d, \u0130x", "a'' ''s x''s 'S",
              f"one{special}two, three", f"ONE{special.upper()}, two", "", " \n\t ", "\u212a, K."]
-    for text in texts:
-        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == want
+    for text, found in zip(texts, encoder.encode([text.encode() for text in texts])):
+        assert np.frombuffer(found, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_tokens_round_trip(docs, tmp_path):
