@@ -59,12 +59,13 @@ class PieceModel:
     def _merged(self, text: str) -> list[str]:
         """Merge the best-ranked pair of neighbours, the left one of equals, until none is left."""
         parts = list(text)
-        while len(parts) > 1:
-            ranks = [self.rank.get(a + b, np.inf) for a, b in zip(parts, parts[1:])]
-            best = int(np.argmin(ranks))
-            if ranks[best] == np.inf:
-                break
-            parts[best:best + 2] = [parts[best] + parts[best + 1]]
+        ranks = [self.rank.get(a + b, np.inf) for a, b in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < np.inf:
+            at = ranks.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            for i in range(max(at - 1, 0), min(at + 1, len(ranks))):
+                ranks[i] = self.rank.get(parts[i] + parts[i + 1], np.inf)
         return parts
 
     def _fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
