@@ -89,7 +89,7 @@ def anchor_runs(symbols: np.ndarray, at: np.ndarray, window: int, gram: int) ->
     first, stop = np.flatnonzero(inside & ~same[:-1]), np.flatnonzero(inside & ~same[1:]) + 1
     bound = np.concatenate([np.zeros(span - 1, np.uint64), least, np.zeros(span - 1, np.uint64)])
     anchors = np.flatnonzero(hashes == _least(bound, span, np.maximum))
-    twin = np.flatnonzero((hashes[anchors[1:]] == hashes[anchors[:-1]]) & (np.diff(anchors) < span))
+    twin = np.flatnonzero((hashes[anchors[1:]] == hashes[anchors[:-1]]) & (np.diff(anchors) <= span))
     twice = np.searchsorted(anchors[twin + 1], stop + span - 1) > np.searchsorted(anchors[twin], first)
     return Runs(least[first], np.searchsorted(at, first, "right") - 1, first, stop, twice)
 

@@ -36,6 +36,8 @@ def rows(n=60, seed=3):
             parts += part
         texts.append(rnd.choice([" ", "\n", " \t"]).join(parts))
     texts += [None, "", " \n ", "x", "ab " * 400, "q" * 900, "\0 1 ▁ \U0001f600", texts[0], texts[0]]
+    # Units as long as the span in which a window looks for its anchor: 69 bytes, and 28 words.
+    texts += ["".join(rnd.choices("fghijklm", k=69)) * 5, " ".join([f"w{rnd.random()}" for _ in range(28)] * 3)]
     return [(i, t, "en" if i % 2 else None, f"s{i % 3}" if i % 7 else None, 1, "a", "b", "c", "d", 2, "e")
             for i, t in enumerate(texts)]
 
