@@ -48,6 +48,7 @@ MIN_SUPPORT = 5         # different known identifiers that a trusted pattern has
 MIN_CONFIDENCE = 0.8    # their share of all different identifiers in the pattern
 ROUNDS = 3
 _CONTEXT_CHARS = 60
+_AROUND = """'.,;:!?"'"""
 
 
 def _sql_text(pattern: str) -> str:
@@ -60,12 +61,13 @@ def _matches(pattern: str) -> str:
     return f"""
     aggregate(
       arrays_zip(regexp_extract_all(body, {pattern}, 0), split(body, {pattern}, -1)),
-      struct(0 AS at, cast(array() AS array<struct<start: int, end: int, found: string, context: string>>) AS spans),
+      struct(0 AS at, '' AS tail, cast(array() AS array<struct<start: int, end: int, found: string, context: string>>) AS spans),
       (s, m) -> struct(
         s.at + length(m.`1`) + coalesce(length(m.`0`), 0) AS at,
+        right(s.tail || m.`1` || coalesce(m.`0`, ''), {_CONTEXT_CHARS}) AS tail,
         IF(m.`0` IS NULL, s.spans, array_append(s.spans, struct(
           s.at + length(m.`1`) AS start, s.at + length(m.`1`) + length(m.`0`) AS end,
-          m.`0` AS found, right(m.`1`, {_CONTEXT_CHARS}) AS context))) AS spans),
+          m.`0` AS found, right(s.tail || m.`1`, {_CONTEXT_CHARS}) AS context))) AS spans),
       s -> s.spans)
     """
 
@@ -100,7 +102,10 @@ def discovered(found: DataFrame) -> DataFrame:
     by different identifiers, so copies of a text add nothing.
     """
     pattern = F.lower(F.regexp_extract("m.context", r"(\S+\s+\S+\s+)$", 1))
-    place = [F.col("m.start").alias("start"), F.col("m.end").alias("end"), F.col("m.found").alias("found"),
+    # Punctuation around an identifier isn't part of it.
+    bare, start = F.expr(f"trim(BOTH {_AROUND} FROM m.found)"), F.expr(
+        f"m.end - length(trim(LEADING {_AROUND} FROM m.found))")
+    place = [start.alias("start"), (start + F.length(bare)).alias("end"), bare.alias("found"),
              F.regexp_replace(pattern, r"\s+", " ").alias("pattern")]
     seeds = [found.select("row_key", F.explode(k).alias("m")).select(
         "row_key", F.lit(i).alias("kind"), *place) for i, k in enumerate(KINDS)]
@@ -108,9 +113,10 @@ def discovered(found: DataFrame) -> DataFrame:
     taken = _spans()
     open_ = found.select("row_key", taken.alias("taken"), F.explode("candidates").alias("m")).where(
         ~F.exists("taken", lambda s: (s["start"] < F.col("m.end")) & (s["end"] > F.col("m.start"))))
-    rest, _ = stored(open_.select("row_key", F.lit(None).cast("int").alias("kind"), *place).where("pattern <> ''"))
+    # Places without two words before them teach nothing, but may hold a known identifier.
+    rest, _ = stored(open_.select("row_key", F.lit(None).cast("int").alias("kind"), *place))
     graph, _ = stored(known.where("pattern <> ''").select("pattern", "found", "kind").unionAll(
-        rest.select("pattern", "found", "kind")).groupBy("pattern", "found").agg(F.max("kind").alias("kind")))
+        rest.where("pattern <> ''").select("pattern", "found", "kind")).groupBy("pattern", "found").agg(F.max("kind").alias("kind")))
     for _ in range(ROUNDS):
         in_pattern = graph.groupBy("pattern").agg(F.count("*").alias("n"))
         trusted = graph.where("kind IS NOT NULL").groupBy("pattern", "kind").agg(F.count("*").alias("n_known")).join(

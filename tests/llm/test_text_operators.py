@@ -207,6 +207,18 @@ def test_personal_data_by_format_and_context(spark):
     assert [tuple(s) for s in found[102]["base"]] == [(0, 0, 7), (0, 7, 14), (2, 28, 47)]
 
 
+def found_spans(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in personal.personal_data(rows).collect()}
+
+
+def test_known_identifiers_are_found_wherever_they_stand(spark):
+    # Numbers are made up for the test.
+    texts = ["0207555001", "0207555001, 0207555002", "so call me at 0207555001 now", "so call me at 0207555002."]
+    found = found_spans(spark, texts + [f"please call me at +1 555 010 {1000 + i}" for i in range(20)])
+    assert [found[i] for i in range(4)] == [[(3, 0, 10)], [(3, 0, 10), (3, 12, 22)], [(3, 14, 24)], [(3, 14, 24)]]
+
+
 def test_languages_on_held_out_documents(spark, tables_root):
     docs = spark.read.parquet(os.path.join(tables_root, "sf0.01", "documents.parquet"))
     model = language.fit_languages(docs.where(~language.held_out()))
