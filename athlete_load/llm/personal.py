@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from athlete_load.llm.storage import stored
+from athlete_load.llm.storage import discard, stored
 from athlete_load.operators.joins import join_side_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -46,7 +46,6 @@ _CANDIDATE = r"(?<!\S)[^\s0-9]*+[0-9](?:[^\s0-9]*+[0-9]){4,}+\S*+"
 
 MIN_SUPPORT = 5         # different known identifiers that a trusted pattern has at least
 MIN_CONFIDENCE = 0.8    # their share of all different identifiers in the pattern
-ROUNDS = 3
 _CONTEXT_CHARS = 60
 _AROUND = """'.,;:!?"'"""
 
@@ -115,9 +114,10 @@ def discovered(found: DataFrame) -> DataFrame:
         ~F.exists("taken", lambda s: (s["start"] < F.col("m.end")) & (s["end"] > F.col("m.start"))))
     # Places without two words before them teach nothing, but may hold a known identifier.
     rest, _ = stored(open_.select("row_key", F.lit(None).cast("int").alias("kind"), *place))
-    graph, _ = stored(known.where("pattern <> ''").select("pattern", "found", "kind").unionAll(
+    graph, path = stored(known.where("pattern <> ''").select("pattern", "found", "kind").unionAll(
         rest.where("pattern <> ''").select("pattern", "found", "kind")).groupBy("pattern", "found").agg(F.max("kind").alias("kind")))
-    for _ in range(ROUNDS):
+    n_named, before = graph.where("kind IS NOT NULL").count(), -1
+    while n_named > before:  # kinds are only ever added, so this ends
         in_pattern = graph.groupBy("pattern").agg(F.count("*").alias("n"))
         trusted = graph.where("kind IS NOT NULL").groupBy("pattern", "kind").agg(F.count("*").alias("n_known")).join(
             in_pattern, "pattern").where(
@@ -126,12 +126,11 @@ def discovered(found: DataFrame) -> DataFrame:
         # An identifier found in a trusted pattern is known wherever it stands.
         learned = graph.where("kind IS NULL").join(trusted, "pattern").groupBy("found").agg(
             F.min("trusted").alias("learned"))
-        new, _ = stored(graph.join(learned, "found", "left").select(
+        new, new_path = stored(graph.join(learned, "found", "left").select(
             "pattern", "found", F.coalesce("kind", "learned").alias("kind")))
-        grew = new.where("kind IS NOT NULL").count() > graph.where("kind IS NOT NULL").count()
-        graph = new
-        if not grew:
-            break
+        discard(found.sparkSession, path)
+        graph, path = new, new_path
+        n_named, before = graph.where("kind IS NOT NULL").count(), n_named
     names = graph.where("kind IS NOT NULL").groupBy("found").agg(F.min("kind").alias("kind"))
     return rest.drop("kind").join(names, "found").select("row_key", "kind", "start", "end").distinct()
 

@@ -219,6 +219,15 @@ def test_known_identifiers_are_found_wherever_they_stand(spark):
     assert [found[i] for i in range(4)] == [[(3, 0, 10)], [(3, 0, 10), (3, 12, 22)], [(3, 14, 24)], [(3, 14, 24)]]
 
 
+def test_contexts_and_identifiers_reveal_each_other_to_the_end(spark):
+    # Numbers are made up for the test. Each five identifiers reveal the next five, through five contexts.
+    steps = [[f"+1 555 010 100{j}" if not step else f"70{step}000{j}" for j in range(5)] for step in range(7)]
+    texts = [f"number step{step} way{j} {known}" for step in range(6) for j in range(5)
+             for known in [*steps[step], steps[step + 1][j]]]
+    found = found_spans(spark, texts)
+    assert all(found[i] == [(3, 18, len(text))] for i, text in enumerate(texts))
+
+
 def test_languages_on_held_out_documents(spark, tables_root):
     docs = spark.read.parquet(os.path.join(tables_root, "sf0.01", "documents.parquet"))
     model = language.fit_languages(docs.where(~language.held_out()))
