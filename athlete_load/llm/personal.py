@@ -4,7 +4,9 @@ Emails, IP addresses, payment cards and phone numbers are matched by format. The
 seeds then teach patterns: the two words before an identifier. A pattern is trusted
 for a kind when most of the different identifiers that follow it are of that kind;
 what else follows a trusted pattern is of that kind too, and counts in the next
-round. All of it runs on built-in functions.
+round. Words with few or no digits are taken last, and only where they follow a
+pattern that stays trusted when they count as well. All of it runs on built-in
+functions.
 """
 
 from __future__ import annotations
@@ -43,6 +45,9 @@ _VALID = {
 
 # Words with five digits or more that aren't part of a match may be identifiers.
 _CANDIDATE = r"(?<!\S)[^\s0-9]*+[0-9](?:[^\s0-9]*+[0-9]){4,}+\S*+"
+# So may groups of digits with single spaces between them that have as many in all.
+_GROUPED = (r"(?<!\S)[(]?[0-9][().0-9-]*+"
+            r"(?:(?<=[0-9)])\x20[(]?[0-9][().0-9-]*+(?![^\s\p{Punct}]))++")
 
 MIN_SUPPORT = 5         # different known identifiers that a trusted pattern has at least
 MIN_CONFIDENCE = 0.8    # their share of all different identifiers in the pattern
@@ -84,8 +89,10 @@ def with_formats(docs: DataFrame, text: str = "text") -> DataFrame:
         check = _VALID[kind].replace("found", "m.found")
         found = found.withColumn(kind, F.expr(
             f"CASE WHEN {need} THEN filter({_matches(FORMATS[kind])}, m -> {check}) ELSE {empty} END"))
+    many = f"length({_DIGITS}) >= 5".replace("found", "m.found")
     return found.withColumn("candidates", F.expr(
-        f"CASE WHEN body rlike '[0-9]' THEN {_matches(_CANDIDATE)} ELSE {empty} END"))
+        f"CASE WHEN body rlike '[0-9]' THEN {_matches(_CANDIDATE)} ELSE {empty} END")).withColumn("grouped", F.expr(
+            f"CASE WHEN body rlike '[0-9)] [(]?[0-9]' THEN filter({_matches(_GROUPED)}, m -> {many}) ELSE {empty} END"))
 
 
 def _spans() -> Column:
@@ -94,11 +101,54 @@ def _spans() -> Column:
                       for i, kind in enumerate(KINDS)])
 
 
-def discovered(found: DataFrame) -> DataFrame:
+def _apart(spans: str) -> Column:
+    """Whether the match ``m`` overlaps none of ``spans``."""
+    return ~F.exists(spans, lambda s: (s["start"] < F.col("m.end")) & (s["end"] > F.col("m.start")))
+
+
+def _trusted(graph: DataFrame) -> DataFrame:
+    """Patterns with their kind, and how many identifiers follow them: known ones and all.
+
+    A word that is part of grouped digits isn't counted beside them.
+    """
+    whole = graph.where("NOT part")
+    in_pattern = whole.groupBy("pattern").agg(F.count("*").alias("n"))
+    return whole.where("kind IS NOT NULL").groupBy("pattern", "kind").agg(F.count("*").alias("n_known")).join(
+        in_pattern, "pattern").where(
+        (F.col("n_known") >= MIN_SUPPORT) & (F.col("n_known") >= MIN_CONFIDENCE * F.col("n"))).select(
+        "pattern", F.col("kind").alias("trusted"), "n_known", "n")
+
+
+def _other_words(texts: DataFrame, found: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Words after trusted patterns that are neither matches nor candidates: ``(row_key, kind, start, end)``."""
+    pairs = texts.select("row_key", F.split(F.lower("body"), r"\s+").alias("words")).select("row_key", F.posexplode(
+        F.expr("transform(words, (w, i) -> concat(w, ' ', get(words, i + 1), ' '))")).alias("at", "pattern"))
+    places, _ = stored(join_side_table(pairs, trusted, ["pattern"], "inner").groupBy("row_key").agg(
+        F.collect_set(F.struct("at", "pattern", "trusted", "n_known", "n")).alias("places")))
+    spans = F.concat(_spans(), *[F.expr(f"transform({c}, m -> struct(-1 AS kind, m.start AS start, m.end AS end))")
+                                 for c in ("candidates", "grouped")])
+    taken, _ = stored(join_side_table(found.select("row_key", spans.alias("taken")), places, ["row_key"], "inner"))
+    # Each part is a word and the white space after it.
+    parts = join_side_table(texts, taken, ["row_key"], "inner").select(
+        "row_key", "taken", F.split("body", r"(?<=\s)(?=\S)").alias("parts"), F.explode("places").alias("p"))
+    words = parts.select("row_key", "taken", "p.*", F.expr("regexp_replace(get(parts, p.at + 2), '\\\\s+$', '')").alias(
+        "word"), F.expr("aggregate(slice(parts, 1, p.at + 2), 0, (n, part) -> n + length(part))").alias("first"))
+    bare = words.withColumn("start", F.expr(
+        f"first + length(word) - length(trim(LEADING {_AROUND} FROM word))")).withColumn(
+        "word", F.expr(f"trim(BOTH {_AROUND} FROM word)")).withColumn("end", F.col("start") + F.length("word"))
+    others, _ = stored(bare.withColumn("m", F.struct("start", "end")).where((F.col("word") != "") & _apart("taken")).select(
+        "row_key", "pattern", "trusted", "n_known", "n", "word", "start", "end"))
+    sure = others.groupBy("pattern", "n_known", "n").agg(F.countDistinct("word").alias("n_words")).where(
+        F.col("n_known") >= MIN_CONFIDENCE * (F.col("n") + F.col("n_words"))).select("pattern")
+    return others.join(sure, "pattern").select("row_key", F.col("trusted").alias("kind"), "start", "end")
+
+
+def discovered(found: DataFrame, texts: DataFrame) -> DataFrame:
     """Identifiers that trusted contexts reveal: ``(row_key, kind, start, end)``.
 
-    ``found`` has ``row_key`` and the columns of ``with_formats``. Patterns are scored
-    by different identifiers, so copies of a text add nothing.
+    ``found`` has ``row_key`` and the columns of ``with_formats``, ``texts`` the ``body``
+    of each ``row_key``. Patterns are scored by different identifiers, so copies of a
+    text add nothing.
     """
     pattern = F.lower(F.regexp_extract("m.context", r"(\S+\s+\S+\s+)$", 1))
     # Punctuation around an identifier isn't part of it.
@@ -107,32 +157,35 @@ def discovered(found: DataFrame) -> DataFrame:
     place = [start.alias("start"), (start + F.length(bare)).alias("end"), bare.alias("found"),
              F.regexp_replace(pattern, r"\s+", " ").alias("pattern")]
     seeds = [found.select("row_key", F.explode(k).alias("m")).select(
-        "row_key", F.lit(i).alias("kind"), *place) for i, k in enumerate(KINDS)]
+        "row_key", F.lit(i).alias("kind"), F.lit(False).alias("part"), *place) for i, k in enumerate(KINDS)]
     known = seeds[0].unionAll(seeds[1]).unionAll(seeds[2]).unionAll(seeds[3])
-    taken = _spans()
-    open_ = found.select("row_key", taken.alias("taken"), F.explode("candidates").alias("m")).where(
-        ~F.exists("taken", lambda s: (s["start"] < F.col("m.end")) & (s["end"] > F.col("m.start"))))
+    open_ = found.withColumn("taken", _spans()).withColumn("grouped", F.expr(
+        "filter(grouped, m -> NOT exists(taken, s -> s.start < m.end AND s.end > m.start))"))
+    words = open_.select("row_key", "taken", "grouped", F.explode("candidates").alias("m")).where(_apart("taken")).select(
+        "row_key", F.lit(None).cast("int").alias("kind"), (~_apart("grouped")).alias("part"), *place)
+    groups = open_.select("row_key", F.explode("grouped").alias("m")).select(
+        "row_key", F.lit(None).cast("int").alias("kind"), F.lit(False).alias("part"), *place)
     # Places without two words before them teach nothing, but may hold a known identifier.
-    rest, _ = stored(open_.select("row_key", F.lit(None).cast("int").alias("kind"), *place))
-    graph, path = stored(known.where("pattern <> ''").select("pattern", "found", "kind").unionAll(
-        rest.where("pattern <> ''").select("pattern", "found", "kind")).groupBy("pattern", "found").agg(F.max("kind").alias("kind")))
+    rest, _ = stored(words.unionAll(groups))
+    graph, path = stored(known.where("pattern <> ''").select("pattern", "found", "kind", "part").unionAll(
+        rest.where("pattern <> ''").select("pattern", "found", "kind", "part")).groupBy("pattern", "found").agg(
+            F.max("kind").alias("kind"), F.min("part").alias("part")))
     n_named, before = graph.where("kind IS NOT NULL").count(), -1
     while n_named > before:  # kinds are only ever added, so this ends
-        in_pattern = graph.groupBy("pattern").agg(F.count("*").alias("n"))
-        trusted = graph.where("kind IS NOT NULL").groupBy("pattern", "kind").agg(F.count("*").alias("n_known")).join(
-            in_pattern, "pattern").where(
-            (F.col("n_known") >= MIN_SUPPORT) & (F.col("n_known") >= MIN_CONFIDENCE * F.col("n"))).select(
-            "pattern", F.col("kind").alias("trusted"))
         # An identifier found in a trusted pattern is known wherever it stands.
-        learned = graph.where("kind IS NULL").join(trusted, "pattern").groupBy("found").agg(
+        learned = graph.where("kind IS NULL").join(_trusted(graph), "pattern").groupBy("found").agg(
             F.min("trusted").alias("learned"))
         new, new_path = stored(graph.join(learned, "found", "left").select(
-            "pattern", "found", F.coalesce("kind", "learned").alias("kind")))
+            "pattern", "found", F.coalesce("kind", "learned").alias("kind"), "part"))
         discard(found.sparkSession, path)
         graph, path = new, new_path
         n_named, before = graph.where("kind IS NOT NULL").count(), n_named
     names = graph.where("kind IS NOT NULL").groupBy("found").agg(F.min("kind").alias("kind"))
-    return rest.drop("kind").join(names, "found").select("row_key", "kind", "start", "end").distinct()
+    revealed = rest.drop("kind").join(names, "found").select("row_key", "kind", "start", "end")
+    trusted, _ = stored(_trusted(graph))
+    if not trusted.isEmpty():
+        revealed = revealed.unionAll(_other_words(texts, found, trusted))
+    return revealed.distinct()
 
 
 def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -144,8 +197,10 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     """
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     found, _ = stored(with_formats(keyed).select(
-        F.col("doc.doc_id").alias("doc_id"), F.xxhash64("doc.doc_id", "body").alias("row_key"), *KINDS, "candidates"))
-    more = discovered(found).groupBy("row_key").agg(F.collect_list(F.struct("kind", "start", "end")).alias("more"))
+        F.col("doc.doc_id").alias("doc_id"), F.xxhash64("doc.doc_id", "body").alias("row_key"), *KINDS, "candidates", "grouped"))
+    texts = keyed.select(F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("row_key"), F.coalesce(
+        "text", F.lit("")).alias("body"))
+    more = discovered(found, texts).groupBy("row_key").agg(F.collect_list(F.struct("kind", "start", "end")).alias("more"))
     joined = join_side_table(found, more, ["row_key"])
     return joined.select(F.col("doc_id").alias(doc_id), "row_key", F.array_sort(_spans()).alias("base"), F.array_sort(
         F.when(F.col("more").isNull(), _spans()).otherwise(F.concat(_spans(), "more"))).alias("spans"))

@@ -219,6 +219,14 @@ def test_known_identifiers_are_found_wherever_they_stand(spark):
     assert [found[i] for i in range(4)] == [[(3, 0, 10)], [(3, 0, 10), (3, 12, 22)], [(3, 14, 24)], [(3, 14, 24)]]
 
 
+def test_identifiers_in_groups_and_with_few_digits(spark):
+    # Numbers are made up for the test.
+    texts = ["so call me at 020 7946 0958, now", "(020) 7946 0958", "so call me at 4521.", "  so call\nme at FLOWERS now",
+             "from 1990 to 2000 3 times", "flowers at noon"]
+    found = found_spans(spark, texts + [f"please call me at +1 555 010 {1000 + i}" for i in range(20)])
+    assert [found[i] for i in range(6)] == [[(3, 14, 27)], [], [(3, 14, 18)], [(3, 16, 23)], [], []]
+
+
 def test_contexts_and_identifiers_reveal_each_other_to_the_end(spark):
     # Numbers are made up for the test. Each five identifiers reveal the next five, through five contexts.
     steps = [[f"+1 555 010 100{j}" if not step else f"70{step}000{j}" for j in range(5)] for step in range(7)]
