@@ -2,8 +2,8 @@
 
 A filter is a direction; a vector passes it when it lies in the cap around it. Two
 vectors with a small angle pass many of the same filters, others few. Directions
-are products of codes: a vector is cut in two halves, each half has its own random
-directions, and every pair of them is a filter. So a few scores per half tell all
+are products of codes: a vector is turned and cut in two halves, each half has its own
+random directions, and every pair of them is a filter. So a few scores per half tell all
 filters that a vector passes (Becker et al., "New directions in nearest neighbor
 searching", 2016). Vectors that share a filter are compared exactly.
 """
@@ -11,8 +11,7 @@ searching", 2016). Vectors that share a filter are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from math import ceil, exp, sqrt
-from statistics import NormalDist
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -27,48 +26,60 @@ from athlete_load.llm.storage import stored
 SHARED_FILTERS = 24.0  # filters that a pair at the least similarity shares on average
 FILTER_ROWS = 250      # vectors that pass a filter on average
 BLOCK_ROWS = 2_000
+CODES = 16             # filters of one code pass together, so several make sure that a pair shares some
 
 
-def filter_plan(n: int, similarity: float) -> tuple[int, float]:
-    """Directions per half, and the least score in standard deviations, for ``n`` vectors.
+def _cap(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cosines from 1 down to -1, and the share of all directions in ``size`` dimensions at each or above."""
+    angle = np.linspace(0, np.pi, 20_001)
+    share = np.cumsum(np.sin((angle[1:] + angle[:-1]) / 2) ** (size - 2))
+    return np.cos(angle), np.r_[0, share / share[-1]]
 
-    The score lets ``FILTER_ROWS`` of them pass a filter; the number of filters is
+
+def filter_plan(n: int, similarity: float, size: int) -> tuple[int, float]:
+    """Directions per half of each code, and the least cosine with a filter, for ``n`` vectors.
+
+    The cosine lets ``FILTER_ROWS`` of them pass a filter; the number of filters is
     what pairs at ``similarity`` need to share ``SHARED_FILTERS``.
     """
-    normal = NormalDist()
-    score = -normal.inv_cdf(min(0.4, FILTER_ROWS / max(n, 1)))
-    # Chance that both of a pair pass: over the first one's score, that of the second.
-    step, rest = 0.01, sqrt(1 - similarity**2)
-    both = sum(exp(-x * x / 2) / 2.5066 * (1 - normal.cdf((score - similarity * x) / rest)) * step
-               for x in (score + step * (i + 0.5) for i in range(800)))
-    return ceil(sqrt(SHARED_FILTERS / both)), score
+    size = max(size, 3)
+    cosine, share = _cap(size)
+    least = float(np.interp(min(0.4, FILTER_ROWS / max(n, 1)), share, cosine))
+    # Chance that both of a pair pass: over the first one's cosine, that of the second.
+    edges = np.linspace(least, 1, 2_001)
+    one = (edges[1:] + edges[:-1]) / 2
+    chance = -np.diff(np.interp(-edges, -cosine, share))
+    needed = (least - similarity * one) / np.sqrt(max(1 - similarity**2, 1e-12) * (1 - one**2))
+    other, above = _cap(size - 1)
+    both = float(chance @ np.interp(-needed, -other, above))
+    return ceil(sqrt(SHARED_FILTERS / both / CODES)), least
 
 
 class CapFilters:
     """The filters of vectors with ``size`` numbers; the same in every task."""
 
-    def __init__(self, size: int, codes: int, score: float) -> None:
+    def __init__(self, size: int, codes: int, least: float) -> None:
         rng = np.random.default_rng(size)
-        self.turn = np.linalg.qr(rng.normal(size=(size, size)))[0]  # spreads a vector over both halves
         half = max(1, size // 2)
-        self.first, self.second = rng.normal(size=(codes, half)), rng.normal(size=(codes, size - half))
-        for c in (self.first, self.second):
-            c /= np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-12)
-        self.codes, self.least = codes, score * sqrt(2 / size)
+        self.turned = []  # per code, the directions of both halves, turned back to the vectors' own axes
+        for _ in range(CODES):
+            turn = np.linalg.qr(rng.normal(size=(size, size)))[0]
+            first, second = rng.normal(size=(codes, half)), rng.normal(size=(codes, size - half))
+            for c in (first, second):
+                c /= np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-12)
+            self.turned.append((turn[:, :half] @ first.T, turn[:, half:] @ second.T))
+        self.codes, self.least = codes, least * sqrt(2)
 
     def passed(self, units: np.ndarray) -> list[np.ndarray]:
         """Numbers of the filters that each unit vector passes, in order."""
-        turned = units @ self.turn
-        half = self.first.shape[1]
-        ones, twos = turned[:, :half] @ self.first.T, turned[:, half:] @ self.second.T
-        found = []
-        for one, two in zip(ones, twos):
-            order = np.argsort(-two)
-            n = np.searchsorted(-two[order], one - self.least, "right")
-            row = np.repeat(np.arange(len(one)), n)
-            place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-            found.append(np.sort(row * self.codes + order[place]).astype(np.int32))
-        return found
+        found = [[] for _ in units]
+        for code, (first, second) in enumerate(self.turned):
+            for own, one, two in zip(found, units @ first, units @ second):
+                # Only directions that pass with the other half's best one matter.
+                rows, columns = np.flatnonzero(one >= self.least - two.max()), np.flatnonzero(two >= self.least - one.max())
+                row, column = np.nonzero(one[rows][:, None] + two[columns] >= self.least)
+                own.append((code * self.codes + rows[row]) * self.codes + columns[column])
+        return [np.concatenate(own).astype(np.int32) for own in found]
 
 
 def _units(column: pa.ChunkedArray) -> np.ndarray:
@@ -126,7 +137,7 @@ def vector_groups(table: DataFrame, similarity: float = 0.9, vec_id: str = "vec_
         "vector", lambda x: x != 0)
     classes, _ = stored(rows.where(F.coalesce(sound, F.lit(False)) & F.col("id").isNotNull()).groupBy("vector").agg(
         F.min("id").alias("id"), F.count("*").alias("copies")))
-    codes, score = filter_plan(classes.count(), similarity)
+    n = classes.count()
 
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, CapFilters] = {}
@@ -134,8 +145,9 @@ def vector_groups(table: DataFrame, similarity: float = 0.9, vec_id: str = "vec_
             sizes = batch["vector"].value_lengths().to_numpy()
             for size in np.unique(sizes).tolist():
                 part = batch.filter(pa.array(sizes == size))
-                filters = known.setdefault(size, CapFilters(size, codes, score))
-                found = filters.passed(_units(part["vector"]))
+                if size not in known:
+                    known[size] = CapFilters(size, *filter_plan(n, similarity, size))
+                found = known[size].passed(_units(part["vector"]))
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], part["copies"], pa.array([size] * part.num_rows, pa.int32()),
                      part["vector"], pa.array(found, pa.list_(pa.int32()))], ["id", "copies", "size", "vector", "filters"])

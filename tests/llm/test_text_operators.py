@@ -197,6 +197,18 @@ def test_vectors(spark):
     assert all((found[i]["n_links"], found[i]["component_id"]) == (0, i) for i in range(900, 904))
 
 
+@pytest.mark.parametrize("n", [100_000, 3_000_000])
+def test_close_vectors_share_a_filter_in_large_tables(n):
+    rng = np.random.default_rng(5)
+    one, side = rng.normal(size=(2, 300, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    side -= (side * one).sum(axis=1, keepdims=True) * one
+    two = 0.9 * one + np.sqrt(1 - 0.9**2) * side / np.linalg.norm(side, axis=1, keepdims=True)
+    filters = vectors.CapFilters(64, *vectors.filter_plan(n, 0.9, 64))
+    shared = [len(np.intersect1d(a, b)) for a, b in zip(filters.passed(one), filters.passed(two))]
+    assert min(shared) > 0 and abs(np.mean(shared) - vectors.SHARED_FILTERS) < 4
+
+
 def test_personal_data_by_format_and_context(spark):
     # Numbers and addresses are made up for the test.
     known = [(i, f"please call me at +1 555 010 {1000 + i}") for i in range(20)]
