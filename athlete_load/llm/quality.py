@@ -54,11 +54,18 @@ CASE WHEN size(words) < 4 THEN array() ELSE
 sort_array(transform(sequence(0, size(words) - 3),
   i -> shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]), bits) | i)) END
 """
-_REPEATED_AT = """
+# Windows with equal hashes, sorted by their words: only equal words make a repeat.
+_LIKELY = """
 sort_array(transform(
   filter(windows, (w, j) -> shiftrightunsigned(w, bits) <=> shiftrightunsigned(get(windows, j + 1), bits)
                          OR shiftrightunsigned(w, bits) <=> shiftrightunsigned(get(windows, j - 1), bits)),
-  w -> w & (shiftleft(1L, bits) - 1)))
+  w -> struct(slice(words, cast(w & (shiftleft(1L, bits) - 1) AS int) + 1, 3) AS words,
+              w & (shiftleft(1L, bits) - 1) AS at)))
+"""
+_REPEATED_AT = """
+sort_array(transform(
+  filter(likely, (w, j) -> w.words <=> get(likely, j + 1).words OR w.words <=> get(likely, j - 1).words),
+  w -> w.at))
 """
 # Words covered by the repeated windows: up to the next one, three at most.
 _COVERED = """
@@ -90,8 +97,9 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
         F.expr(f"cast(size(filter(words, w -> lower(w) IN ({stop_words}))) AS long)").alias("n_stop_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        "bits", F.expr(_WINDOWS).alias("windows"))
-    found = counted.withColumn("repeated_at", F.expr(_REPEATED_AT)).drop("windows", "bits")
+        "words", "bits", F.expr(_WINDOWS).alias("windows"))
+    likely = counted.withColumn("likely", F.expr(_LIKELY)).drop("windows", "bits", "words")
+    found = likely.withColumn("repeated_at", F.expr(_REPEATED_AT)).drop("likely")
     return found.withColumn("n_repeat_words", F.expr(_COVERED)).drop("repeated_at")
 
 

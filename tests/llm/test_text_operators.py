@@ -100,7 +100,11 @@ def test_phrases(docs):
     assert {r[0]: tuple(r[1:]) for r in phrases.remove_phrases(docs).collect()} == expected
 
 
-def test_quality(docs):
+@pytest.mark.parametrize("window_hash", ["xxhash64(words[i], words[i + 1], words[i + 2])", "cast(length(words[i]) AS long)"])
+def test_quality(docs, window_hash, monkeypatch):
+    # The second hash is the same for many different windows.
+    monkeypatch.setattr(quality, "_WINDOWS", quality._WINDOWS.replace(
+        "xxhash64(words[i], words[i + 1], words[i + 2])", window_hash))
     for r in quality.quality_flags(docs).collect():
         text = rows()[r["doc_id"]][1] or ""
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
