@@ -7,11 +7,17 @@ sorted by position and relaxed from left to right. The model merges pairs of pie
 by rank, and its result is the one path on which every two neighbours, taken alone,
 would stay unmerged; so an edge is taken if it fits the piece that the path to its
 start ends with.
+
+Memory is bounded however long a text or a word is: texts are parted between words, a
+word longer than ``LONG_WORD`` is matched in windows and relaxed edge by edge, and what a
+process remembers of earlier words has a budget in bytes.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
+from collections import ChainMap
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -23,8 +29,12 @@ from pyspark.sql import functions as F
 from athlete_load.llm.arrays import slices, text_bytes
 
 SPACE = "▁"  # stands for a space in pieces
-CACHED_UNITS = 800_000
-INDEX_BYTES = 400_000  # text indexed together
+CACHE_BYTES = 80 << 20  # memory for the words that a process knows, and for pairs of pieces half as much
+INDEX_BYTES = 50_000    # text indexed together
+PART_BYTES = 1 << 19    # text encoded together
+LONG_WORD = 500         # bytes; longer words are encoded alone
+_SPACE = SPACE.encode()
+_ENTRY = 170            # bytes that a remembered word takes beside its text and ids
 
 
 class PieceModel:
@@ -51,7 +61,8 @@ class PieceModel:
         self.size_of[self.piece_id] = self.size
         self.beyond = np.array([p + b"\xff\xff" for p, _ in pieces], f"S{self.width + 2}")
         self.fits: dict[int, bool] = {}
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.held = 0  # bytes that ``known`` takes
         self.spelled = [b"" if s else n.replace(SPACE, " ").encode() for n, s in zip(self.names, special)]
         for b, i in enumerate(self.byte_ids.tolist()):
             self.spelled[i] = bytes([b])
@@ -71,14 +82,14 @@ class PieceModel:
     def _fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each pair of pieces stays as it is when merged alone; -1 on the left: the piece alone."""
         pairs, at = np.unique(left * len(self.names) + right, return_inverse=True)
-        found = np.empty(len(pairs), bool)
-        for k, pair in enumerate(pairs.tolist()):
-            if (fit := self.fits.get(pair)) is None:
-                a, b = divmod(pair, len(self.names))
-                alone = [self.names[b]] if a < 0 else [self.names[a], self.names[b]]
-                fit = self.fits[pair] = self._merged("".join(alone)) == alone
-            found[k] = fit
-        return found[at]
+        known = self.fits.get
+        return np.array([self._fits(p) if (fit := known(p)) is None else fit for p in pairs.tolist()], bool)[at]
+
+    def _fits(self, pair: int) -> bool:
+        a, b = divmod(pair, len(self.names))
+        alone = [self.names[b]] if a < 0 else [self.names[a], self.names[b]]
+        fit = self.fits[pair] = self._merged("".join(alone)) == alone
+        return fit
 
     def _edges(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and piece of every occurrence of every piece in a text of characters."""
@@ -104,9 +115,9 @@ class PieceModel:
         place = np.arange(found.sum()) - np.repeat(np.cumsum(found) - found, found) + np.repeat(low, found)
         return order[place], np.repeat(self.piece_id, found)
 
-    def _match(self, units: list[str]) -> None:
+    def _match(self, units: list[bytes]) -> None:
         """Encode new units together and remember them."""
-        coded = [u.encode() for u in units]
+        coded = [u.replace(b" ", _SPACE) for u in units]
         size = np.array([len(c) for c in coded])
         text = b"\xff".join(coded) + b"\xff"  # a byte that UTF-8 never has
         first = np.cumsum(size + 1) - size - 1
@@ -152,29 +163,74 @@ class PieceModel:
         low, high = total[np.searchsorted(ends, first, "right")], total[np.searchsorted(ends, first + size, "right")]
         flat = ids.astype("<i4").tobytes()
         self.known.update((u, flat[a:b]) for u, a, b in zip(units, (4 * low).tolist(), (4 * high).tolist()))
+        self.held += len(flat) + len(text) + _ENTRY * len(units)
 
     @staticmethod
     def _char_size(lead: np.ndarray) -> np.ndarray:
         return 1 + (lead >= 0xC0).astype(np.int64) + (lead >= 0xE0) + (lead >= 0xF0)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Piece ids of each text."""
-        split = [_UNITS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.known) > CACHED_UNITS:
+    def _long(self, unit: bytes) -> bytes:
+        """Encode a long unit, window after window."""
+        text, none, width = unit.replace(b" ", _SPACE), -3, len(self.names)
+        last = array("i", [none]) * (len(text) + 1)  # as in ``_match``
+        last[0] = -1
+        for low in range(0, len(text), INDEX_BYTES):
+            data = np.frombuffer(text[low:low + INDEX_BYTES + self.width], np.uint8)
+            start, piece = self._edges(data)
+            lone = np.zeros(len(data), bool)
+            lone[start[self.size_of[piece] == self._char_size(data[start])]] = True
+            spelled = np.flatnonzero(((data & 0xC0) != 0x80) & ~lone)
+            start = np.concatenate([start, spelled])
+            size = np.concatenate([self.size_of[piece], self._char_size(data[spelled])])
+            piece = np.concatenate([piece, np.full(len(spelled), -2)])
+            some = np.flatnonzero(start < INDEX_BYTES)
+            some = some[np.argsort(start[some], kind="stable")]
+            for s, p, n in zip((low + start[some]).tolist(), piece[some].tolist(), size[some].tolist()):
+                before = last[s]
+                if before == none:
+                    continue
+                if p >= 0:
+                    pair = max(before, -1) * width + p
+                    fit = self.fits.get(pair)
+                    if not (self._fits(pair) if fit is None else fit):
+                        continue
+                last[s + n] = p
+        ids, at = [], len(text)
+        while at:
+            if (p := last[at]) >= 0:
+                ids.append(p)
+                at -= int(self.size_of[p])
+            else:  # a character spelled in bytes
+                while True:
+                    at -= 1
+                    ids.append(int(self.byte_ids[text[at]]))
+                    if text[at] & 0xC0 != 0x80:
+                        break
+        return np.array(ids[::-1], "<i4").tobytes()
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Piece ids of each text; a text has a space before it if it isn't the rest of another one."""
+        split = [_UNITS.findall(t) for t in texts]
+        if self.held > CACHE_BYTES:
             self.known.clear()
-        if len(self.fits) > 2 * CACHED_UNITS:
+            self.held = 0
+        if len(self.fits) * _ENTRY > CACHE_BYTES // 2:
             self.fits.clear()
-        new: list[str] = []
-        held = 0
+        new: list[bytes] = []
+        size, long = 0, {}
         for unit in set().union(*split).difference(self.known):
+            if len(unit) > LONG_WORD:
+                long[unit] = self._long(unit)
+                continue
             new.append(unit)
-            held += len(unit)
-            if held > INDEX_BYTES:
+            size += len(unit)
+            if size > INDEX_BYTES:
                 self._match(new)
-                new, held = [], 0
+                new, size = [], 0
         if new:
             self._match(new)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, units)), "<i4") for units in split]
+        ids = ChainMap(long, self.known) if long else self.known
+        return [np.frombuffer(b"".join(map(ids.__getitem__, units)), "<i4") for units in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the space that encoding puts before it."""
@@ -188,7 +244,19 @@ def piece_model(model_file: str) -> PieceModel:
 
 
 # Spaces and the word after them, a newline, or spaces that no word follows.
-_UNITS = re.compile(f"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
+_UNITS = re.compile(rb" *[^ \n]+|\n| +")
+
+
+def _parts(text: bytes) -> Iterator[bytes]:
+    """A text in parts that can be encoded one after another, each of bounded size but for a long word."""
+    low = 0
+    while cut := _BETWEEN_WORDS.search(text, low + PART_BYTES):
+        yield text[low:cut.start()]
+        low = cut.start()
+    yield text[low:]
+
+
+_BETWEEN_WORDS = re.compile(rb"(?<! ) ")
 
 
 def encode_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
@@ -206,10 +274,16 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataF
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_file)
         for batch in batches:
-            _, at = text_bytes(batch.column(place))
-            for low, high in slices(at, 4 << 20):
+            data, at = text_bytes(batch.column(place))
+            for low, high in slices(at, PART_BYTES):
                 part = batch.slice(low, high - low)
-                ids = model.encode([t or "" for t in part.column(place).to_pylist()])
+                # The library puts a space before each text, and reads its own mark as a space.
+                texts = [b" " + data[a:b].tobytes().replace(_SPACE, b" ") if b > a else b""
+                         for a, b in zip(at[low:high].tolist(), at[low + 1:high + 1].tolist())]
+                if len(texts) == 1:
+                    ids = [np.concatenate([model.encode([p])[0] for p in _parts(texts[0])])]
+                else:
+                    ids = model.encode(texts)
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),

@@ -180,6 +180,21 @@ def test_pieces_equal_the_library(docs):
         assert r["decoded"] == (r["text"] or "").replace(pieces.SPACE, " ")
 
 
+def test_long_words_and_texts_equal_the_library(monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+
+    # Small limits, so that windows and parts have many borders.
+    for name, size in {"INDEX_BYTES": 200, "PART_BYTES": 300, "LONG_WORD": 40}.items():
+        monkeypatch.setattr(pieces, name, size)
+    rnd, model = random.Random(4), pieces.PieceModel(file("piece_bpe_32k.model"))
+    library = SentencePieceProcessor(model_file=file("piece_bpe_32k.model"))
+    letters = "etaoinshrdlu-ETé\u8a9e\U0001f600"
+    for text in ["a" * 2000, "".join(rnd.choices(letters, k=3000)), "".join(rnd.choices(letters + "    \n", k=5000)),
+                 " ".join("x" * rnd.randrange(90) + "ing" for _ in range(60))]:
+        parts = pieces._parts(b" " + text.encode())
+        assert np.concatenate([model.encode([part])[0] for part in parts]).tolist() == library.encode(text)
+
+
 def test_mixing_meets_weights(spark):
     many = spark.range(4000).selectExpr("id AS doc_id", "repeat('x', 10) AS text", "if(id % 4 = 0, 'a', 'b') AS source")
     found = Counter(r["source"] for r in mixing.mix_sources(many, {"a": 1.0, "b": 1.0}).collect())
