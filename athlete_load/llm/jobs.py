@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from athlete_load.llm import language, mixing, passages, personal, phrases, pieces, quality, simhash, tokens, vectors
+from athlete_load.llm import (
+    language, lines, mixing, passages, personal, phrases, pieces, quality, simhash, tokens, vectors)
 from athlete_load.llm.storage import shared_folder
 from athlete_load.sources.tables import read_table
 
@@ -67,6 +68,12 @@ def repeated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per document that a document with a smaller id holds too."""
+    found = lines.remove_lines(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document; a fifth of them is held out from learning."""
     docs = read_table(spark, tables_dir, "documents")
