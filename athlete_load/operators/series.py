@@ -7,10 +7,10 @@ left recording can make one series hold a large share of all rows, so the jobs
 never do that. Instead:
 
 * ``number_series`` gives every row its position ``seq`` in the series with a
-  two-level scheme: rows are counted per block of source lines (a map-side
-  combined aggregate), block offsets are a running sum over the small block
-  table, and each row adds its rank inside its bounded block (read off the
-  line number when the block's lines are contiguous).
+  two-level scheme: each block of source lines notes which of its lines the
+  series has, as bits (a map-side combined aggregate); block offsets are a
+  running sum of their counts over the small block table, and each row adds the
+  number of lines up to its own in the block. No row is sorted for it.
 * ``chunk_series`` cuts the numbered series into chunks of ``chunk_rows`` rows
   and copies the last ``halo_rows`` rows of each chunk into the next one, so
   that lags and trailing windows of up to ``halo_rows`` rows are computed
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 CHUNK = "_chunk"
 OWN = "_own"
+MAX_BLOCK_LINES = 1_024
 
 
 def number_series(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -38,32 +39,30 @@ def number_series(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     The last ``order`` column must be an integer line number that, together with
     the other ``order`` columns, identifies a row within its series.
 
-    The block table holds each block's row count and its lowest and highest
-    line. A block whose lines are contiguous (count = highest - lowest + 1, the
-    usual case for a file read in full) gives each row its rank directly as
-    ``line - lowest + 1``; only the rows of blocks with gaps or interleaved
-    series are sorted and ranked by a window over their bounded block. The
-    offsets are joined back on the block key: broadcast while the planner's size
-    estimate allows, else a shuffle join on that key, which is also the
-    partitioning the in-block window needs, so it adds no further shuffle.
+    A block covers ``block_lines`` lines, ``MAX_BLOCK_LINES`` at most. Its row of the
+    block table holds one bit for each line, in 64-bit words, so gaps and lines of
+    other series in between make no difference. The table is joined back on the block
+    key: broadcast while the planner's size estimate allows, else by a shuffle.
     """
     *outer, line = order
-    rows = df.withColumn("_blk", F.floor(F.col(line) / F.lit(int(block_lines))).cast("long"))
+    block = min(int(block_lines), MAX_BLOCK_LINES)
+    words = range(-(-block // 64))
+    rows = df.withColumn("_blk", F.floor(F.col(line) / F.lit(block)).cast("long")).withColumn(
+        "_bit", (F.col(line) - F.col("_blk") * block).cast("int"))
     block_key = [*keys, *outer, "_blk"]
-    blocks = rows.groupBy(*block_key).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(line).alias("_lo"), F.max(line).alias("_hi"))
+    blocks = rows.groupBy(*block_key).agg(*[
+        F.expr(f"bit_or(IF(_bit div 64 = {w}, shiftleft(1L, _bit % 64), 0L)) AS _word{w}") for w in words])
     before = Window.partitionBy(*keys).orderBy(*outer, "_blk").rowsBetween(
         Window.unboundedPreceding, -1)
+    counts = [f"bit_count(_word{w})" for w in words]
     offsets = blocks.select(
-        *block_key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"), "_lo",
-        (F.col("_n") == F.col("_hi") - F.col("_lo") + F.lit(1)).alias("_dense"))
-    placed = rows.join(offsets, block_key)
-    dense = placed.filter(F.col("_dense")).withColumn(
-        "seq", (F.col("_off") + F.col(line) - F.col("_lo") + F.lit(1)).cast("long"))
-    in_block = Window.partitionBy(*block_key).orderBy(line)
-    ranked = placed.filter(~F.col("_dense")).withColumn(
-        "seq", (F.col("_off") + F.row_number().over(in_block)).cast("long"))
-    return dense.unionByName(ranked).drop("_blk", "_off", "_lo", "_dense")
+        *block_key, F.array(*[f"_word{w}" for w in words]).alias("_words"),
+        # Lines of the series before each word, in the block.
+        F.expr(f"array({', '.join(' + '.join(['0', *counts[:w]]) for w in words)})").alias("_before"),
+        F.coalesce(F.sum(F.expr(" + ".join(counts)).cast("long")).over(before), F.lit(0)).alias("_off"))
+    in_word = "bit_count(get(_words, _bit div 64) & shiftrightunsigned(-1L, 63 - _bit % 64))"
+    return rows.join(offsets, block_key).withColumn(
+        "seq", F.expr(f"_off + get(_before, _bit div 64) + {in_word}")).drop("_blk", "_bit", "_off", "_before", "_words")
 
 
 def chunk_series(df: DataFrame, chunk_rows: int, halo_rows: int) -> DataFrame:

@@ -39,7 +39,7 @@ class Settings:
     bucket_last_edge_s: float = 10799.0
     # Bounded work units for skew safety: a series is numbered in blocks of
     # this many source lines and windowed in chunks of this many samples.
-    block_lines: int = 100_000
+    block_lines: int = 1_024
     chunk_rows: int = 100_000
 
     @property

@@ -1,7 +1,5 @@
 """Series numbering equals a direct sort, for contiguous and gapped blocks alike.
 
-Blocks whose line numbers are contiguous are ranked from the line number;
-blocks with gaps, or with several series interleaved, are ranked by a window.
 Both must give 1, 2, 3 ... in series order across blocks and files.
 """
 
@@ -22,6 +20,7 @@ def _rows():
     rows += [("S2", "A" if line % 2 else "B", "f3", line, float(line)) for line in range(1, 30)]
     rows += [("S3", "C", "f4", line, float(line)) for line in range(5, 17)]
     rows += [("S3", "C", "f5", line, float(line)) for line in range(1, 9) if line != 4]
+    rows += [("S4", "D", "f6", line, 0.0) for line in (-130, -1, 0, 62, 63, 64, 127, 128, 1023, 1024, 5_000_000_000)]
     random.Random(7).shuffle(rows)
     return rows
 
@@ -41,7 +40,7 @@ def test_numbering_equals_direct_sort(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, SCHEMA)
     want = _expected(rows)
-    for block_lines in (4, 10, 1000):
+    for block_lines in (4, 10, 64, 100, 1000):
         got = {(r.session, r.athlete, r.file, r.line): r.seq
                for r in number_series(df, ["session", "athlete"], ["file", "line"], block_lines).collect()}
         assert got == want, block_lines
