@@ -52,6 +52,8 @@ _GROUPED = (r"(?<!\S)[(]?[0-9][().0-9-]*+"
 MIN_SUPPORT = 5         # different known identifiers that a trusted pattern has at least
 MIN_CONFIDENCE = 0.8    # their share of all different identifiers in the pattern
 _CONTEXT_CHARS = 60
+_CONTEXT_FINDS = 12     # matches before another that fill those characters; each has five or more
+_CUT_CHARS = 4_096
 _AROUND = """'.,;:!?"'"""
 
 
@@ -59,20 +61,29 @@ def _sql_text(pattern: str) -> str:
     return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _running(values: str, combine: str) -> str:
+    """SQL for the sums (or maxima) of an array of numbers from its start to each place.
+
+    Each step adds what stands 1, 2, 4, 8 ... places before, so long arrays take few.
+    """
+    return f"""
+    aggregate(sequence(0, 30), {values}, (x, k) -> IF(shiftleft(1, k) < size(x), zip_with(
+      x, concat(array_repeat(0, shiftleft(1, k)), slice(x, 1, size(x) - shiftleft(1, k))), (a, b) -> {combine}), x))"""
+
+
 def _matches(pattern: str) -> str:
     """SQL for all matches in ``body`` as structs of start, end, found and the text before."""
     pattern = _sql_text(pattern)
+    # ``t`` has what was found and the texts between, ``u`` also where each match ends and what precedes the next.
     return f"""
-    aggregate(
-      arrays_zip(regexp_extract_all(body, {pattern}, 0), split(body, {pattern}, -1)),
-      struct(0 AS at, '' AS tail, cast(array() AS array<struct<start: int, end: int, found: string, context: string>>) AS spans),
-      (s, m) -> struct(
-        s.at + length(m.`1`) + coalesce(length(m.`0`), 0) AS at,
-        right(s.tail || m.`1` || coalesce(m.`0`, ''), {_CONTEXT_CHARS}) AS tail,
-        IF(m.`0` IS NULL, s.spans, array_append(s.spans, struct(
-          s.at + length(m.`1`) AS start, s.at + length(m.`1`) + length(m.`0`) AS end,
-          m.`0` AS found, right(s.tail || m.`1`, {_CONTEXT_CHARS}) AS context))) AS spans),
-      s -> s.spans)
+    transform(array(struct(regexp_extract_all(body, {pattern}, 0) AS found, split(body, {pattern}, -1) AS parts)), t ->
+      transform(array(struct(
+        {_running("transform(t.found, (f, i) -> length(t.parts[i]) + length(f))", "a + b")} AS ends,
+        transform(t.found, (f, i) -> right(t.parts[i], {_CONTEXT_CHARS}) || f) AS before)), u ->
+        transform(t.found, (f, i) -> struct(
+          u.ends[i] - length(f) AS start, u.ends[i] AS end, f AS found,
+          right(array_join(slice(u.before, greatest(i - {_CONTEXT_FINDS}, 0) + 1, least(i, {_CONTEXT_FINDS})), '')
+                || right(t.parts[i], {_CONTEXT_CHARS}), {_CONTEXT_CHARS}) AS context)))[0])[0]
     """
 
 
@@ -101,9 +112,23 @@ def _spans() -> Column:
                       for i, kind in enumerate(KINDS)])
 
 
-def _apart(spans: str) -> Column:
-    """Whether the match ``m`` overlaps none of ``spans``."""
-    return ~F.exists(spans, lambda s: (s["start"] < F.col("m.end")) & (s["end"] > F.col("m.start")))
+def _marked(spans: str, taken: str) -> str:
+    """SQL for an array of spans as ``(m, apart)``: each span, and whether it overlaps none of ``taken``.
+
+    All are sorted by start. A span is apart if nothing taken before it reaches into it,
+    and the next one taken starts after it.
+    """
+    big = 2**31 - 1
+    reach = _running("transform(s, x -> IF(x.m IS NULL, x.end, 0))", "greatest(a, b)")
+    following = _running(f"transform(reverse(s), x -> IF(x.m IS NULL, {big} - x.start, 0))", "greatest(a, b)")
+    return f"""
+    transform(array(array_sort(concat(
+        transform({taken}, x -> struct(x.start AS start, x.end AS end, IF(true, NULL, element_at({spans}, 1)) AS m)),
+        transform({spans}, x -> struct(x.start AS start, x.end AS end, x AS m))))), s ->
+      transform(array(struct({reach} AS reach, reverse({following}) AS following)), t ->
+        transform(filter(transform(s, (x, i) -> struct(
+            x.m AS m, t.reach[i] <= x.start AND {big} - t.following[i] >= x.end AS apart)), x -> x.m IS NOT NULL), x -> x))[0])[0]
+    """
 
 
 def _trusted(graph: DataFrame) -> DataFrame:
@@ -128,16 +153,16 @@ def _other_words(texts: DataFrame, found: DataFrame, trusted: DataFrame) -> Data
     spans = F.concat(_spans(), *[F.expr(f"transform({c}, m -> struct(-1 AS kind, m.start AS start, m.end AS end))")
                                  for c in ("candidates", "grouped")])
     taken, _ = stored(join_side_table(found.select("row_key", spans.alias("taken")), places, ["row_key"], "inner"))
-    # Each part is a word and the white space after it.
-    parts = join_side_table(texts, taken, ["row_key"], "inner").select(
-        "row_key", "taken", F.split("body", r"(?<=\s)(?=\S)").alias("parts"), F.explode("places").alias("p"))
-    words = parts.select("row_key", "taken", "p.*", F.expr("regexp_replace(get(parts, p.at + 2), '\\\\s+$', '')").alias(
-        "word"), F.expr("aggregate(slice(parts, 1, p.at + 2), 0, (n, part) -> n + length(part))").alias("first"))
-    bare = words.withColumn("start", F.expr(
-        f"first + length(word) - length(trim(LEADING {_AROUND} FROM word))")).withColumn(
-        "word", F.expr(f"trim(BOTH {_AROUND} FROM word)")).withColumn("end", F.col("start") + F.length("word"))
-    others, _ = stored(bare.withColumn("m", F.struct("start", "end")).where((F.col("word") != "") & _apart("taken")).select(
-        "row_key", "pattern", "trusted", "n_known", "n", "word", "start", "end"))
+    # Each part is a word and the white space after it; ``ends`` is where each part ends.
+    parts = join_side_table(texts, taken, ["row_key"], "inner").withColumn("parts", F.split("body", r"(?<=\s)(?=\S)"))
+    parts = parts.withColumn("ends", F.expr(_running("transform(parts, x -> length(x))", "a + b")))
+    words = parts.withColumn("words", F.expr(f"""filter(transform(transform(places, p -> struct(
+        p, regexp_replace(get(parts, p.at + 2), '\\\\s+$', '') AS word, get(ends, p.at + 1) AS first)), w -> struct(
+        w.first + length(w.word) - length(trim(LEADING {_AROUND} FROM w.word)) AS start,
+        w.first + length(w.word) - length(trim(LEADING {_AROUND} FROM w.word)) + length(trim(BOTH {_AROUND} FROM w.word)) AS end,
+        trim(BOTH {_AROUND} FROM w.word) AS word, w.p AS p)), w -> w.word <> '')"""))
+    others, _ = stored(words.select("row_key", F.explode(F.expr(_marked("words", "taken"))).alias("x")).where("x.apart").select(
+        "row_key", "x.m.p.pattern", "x.m.p.trusted", "x.m.p.n_known", "x.m.p.n", "x.m.word", "x.m.start", "x.m.end"))
     sure = others.groupBy("pattern", "n_known", "n").agg(F.countDistinct("word").alias("n_words")).where(
         F.col("n_known") >= MIN_CONFIDENCE * (F.col("n") + F.col("n_words"))).select("pattern")
     return others.join(sure, "pattern").select("row_key", F.col("trusted").alias("kind"), "start", "end")
@@ -159,10 +184,11 @@ def discovered(found: DataFrame, texts: DataFrame) -> DataFrame:
     seeds = [found.select("row_key", F.explode(k).alias("m")).select(
         "row_key", F.lit(i).alias("kind"), F.lit(False).alias("part"), *place) for i, k in enumerate(KINDS)]
     known = seeds[0].unionAll(seeds[1]).unionAll(seeds[2]).unionAll(seeds[3])
-    open_ = found.withColumn("taken", _spans()).withColumn("grouped", F.expr(
-        "filter(grouped, m -> NOT exists(taken, s -> s.start < m.end AND s.end > m.start))"))
-    words = open_.select("row_key", "taken", "grouped", F.explode("candidates").alias("m")).where(_apart("taken")).select(
-        "row_key", F.lit(None).cast("int").alias("kind"), (~_apart("grouped")).alias("part"), *place)
+    apart = "transform(filter({}, x -> x.apart), x -> x.m)"
+    open_ = found.withColumn("taken", _spans()).withColumn("grouped", F.expr(apart.format(_marked("grouped", "taken")))).withColumn(
+        "candidates", F.expr(apart.format(_marked("candidates", "taken"))))
+    words = open_.select("row_key", F.explode(F.expr(_marked("candidates", "grouped"))).alias("x")).select(
+        "row_key", "x.m", (~F.col("x.apart")).alias("part")).select("row_key", F.lit(None).cast("int").alias("kind"), "part", *place)
     groups = open_.select("row_key", F.explode("grouped").alias("m")).select(
         "row_key", F.lit(None).cast("int").alias("kind"), F.lit(False).alias("part"), *place)
     # Places without two words before them teach nothing, but may hold a known identifier.
@@ -217,14 +243,30 @@ def redact(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
         F.first("spans").alias("spans"))
     keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64(
         doc_id, F.coalesce(F.col(text), F.lit(""))).alias("row_key"))
-    tags = ", ".join(f"'<{k.upper()}>'" for k in KINDS)
-    replaced = F.expr(f"""
-      aggregate(array_sort(transform(spans, s -> struct(s.start AS start, s.end AS end, s.kind AS kind))),
-        struct(0 AS at, cast(array() AS array<string>) AS parts),
-        (r, s) -> IF(s.start < r.at, struct(greatest(r.at, s.end) AS at, r.parts AS parts), struct(
-          s.end AS at, r.parts || array(substring(doc.`{text}`, r.at + 1, s.start - r.at), element_at(array({tags}), s.kind + 1)) AS parts)),
-        r -> array_join(r.parts, '') || substring(doc.`{text}`, r.at + 1))""")
-    joined = join_side_table(keyed, spans, ["row_key"])
+    joined = join_side_table(keyed, spans, ["row_key"]).withColumn("body", F.col("doc").getField(text))
+    replaced = F.expr(_replaced())
     return joined.select(*[
         F.when(F.col("spans").isNull(), F.col("doc").getField(c)).otherwise(replaced).alias(c) if c == text
         else F.col("doc").getField(c).alias(c) for c in columns])
+
+
+def _replaced() -> str:
+    """SQL for ``body`` with ``spans`` replaced by their tags."""
+    tags = ", ".join(f"'<{k.upper()}>'" for k in KINDS)
+    # ``s`` are the spans in order, ``r`` how far they and all before them reach; ``g`` is
+    # one row for overlapping spans. A long text is cut from short parts of it, ``c``.
+    cut = f"""substring(array_join(slice(c, low div {_CUT_CHARS} + 1, high div {_CUT_CHARS} - low div {_CUT_CHARS} + 1), ''),
+                low % {_CUT_CHARS} + 1, high - low)"""
+    between = cut.replace("low", "(IF(i = 0, 0, g[i - 1].end))").replace("high", "m.start")
+    rest = cut.replace("low", "g[size(g) - 1].end").replace("high", "length(body)")
+    return f"""
+    transform(array(array_sort(transform(spans, x -> struct(x.start AS start, x.end AS end, x.kind AS kind)))), s ->
+      transform(array({_running("transform(s, x -> x.end)", "greatest(a, b)")}), r ->
+        transform(array(filter(transform(s, (x, i) -> struct(
+            x.start AS start, x.kind AS kind, i AS i, i = 0 OR x.start >= r[i - 1] AS new)), x -> x.new)), n ->
+          transform(array(transform(n, (x, i) -> struct(
+              x.start AS start, r[IF(i + 1 < size(n), n[i + 1].i, size(s)) - 1] AS end, x.kind AS kind))), g ->
+            transform(array(transform(sequence(0, length(body) div {_CUT_CHARS}), i ->
+                substring(body, i * {_CUT_CHARS} + 1, {_CUT_CHARS}))), c ->
+              array_join(transform(g, (m, i) -> {between} || element_at(array({tags}), m.kind + 1)), '')
+                || {rest})[0])[0])[0])[0])[0]"""

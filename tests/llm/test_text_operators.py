@@ -238,6 +238,38 @@ def test_personal_data_by_format_and_context(spark):
     assert [tuple(s) for s in found[102]["base"]] == [(0, 0, 7), (0, 7, 14), (2, 28, 47)]
 
 
+def test_formats_equal_plain_patterns(spark):
+    """Random texts of the characters that matter, and one with very many matches; all made up for the test."""
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def sound(kind, found):
+        digits = re.sub("[^0-9]", "", found)
+        luhn = sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+        return {"email": True, "ip": all(int(p) < 256 for p in found.split(".")) if kind == "ip" else None,
+                "card": 16 <= len(digits) <= 19 and luhn, "phone": 8 <= len(digits) <= 15}[kind]
+
+    rnd = random.Random(9)
+    texts = ["".join(rnd.choices(["1", "25", "300", ".", " ", "-", "+4", "@", "a", "é", "x@y.zz", "4111111111111111"],
+                                 k=rnd.randrange(60))) for _ in range(2_000)]
+    texts.append("né " + " ".join(f"mail{i}@host.example, 10.0.0.{i % 300}" for i in range(20_000)))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    found = {r["doc_id"]: [tuple(s) for s in r["base"]] for r in personal.personal_data(table).collect()}
+    for i, text in enumerate(texts):
+        assert found[i] == [(k, m.start(), m.end()) for k, (kind, pattern) in enumerate(plain.items())
+                            for m in re.finditer(pattern, text) if sound(kind, m[0])], text[:200]
+    cleaned = {r["doc_id"]: r["text"] for r in personal.redact(table).collect()}
+    assert cleaned[2_000].startswith("né <EMAIL>, <IP> <EMAIL>, <IP>") and "mail" not in cleaned[2_000]
+    spans = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in personal.personal_data(table).collect()}
+    for i, text in enumerate(texts):
+        out, at = "", 0
+        for start, end, kind in sorted((s, e, k) for k, s, e in spans[i]):
+            if start >= at:
+                out += text[max(at, 0):start] + f"<{personal.KINDS[kind].upper()}>"
+            at = max(at, end)
+        assert cleaned[i] == out + text[at:]
+
+
 def found_spans(spark, texts):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     return {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in personal.personal_data(rows).collect()}
