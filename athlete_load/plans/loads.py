@@ -121,6 +121,27 @@ def athlete_load_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_trend(days).select("athlete", "day", "day_m", "sessions", "acute_7d_m", "chronic_28d_m", "acwr")
 
 
+def session_quarters(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Distance rates in the four quarters of each session's active time, to show how athletes fade.
+
+    A sample belongs to the quarter in which its active clock lies, the end included.
+    ``share_of_first`` compares each quarter's rate with the first one's. Missing speeds
+    add no distance; series without active time are left out.
+    """
+    kin = own_rows(unit_kinematics(spark, tables_dir, settings, halo_rows=1, active_clock=True)).select(
+        *SERIES, "active_ms", "dt_ms", "dist_nm", "hs_nm")
+    whole = kin.groupBy(*SERIES).agg(F.sum("dt_ms").alias("whole_ms")).where("whole_ms > 0")
+    quarter = F.greatest(F.lit(1), F.ceil(4 * F.col("active_ms") / F.col("whole_ms"))).cast("int")
+    totals = kin.join(whole, SERIES).groupBy(*SERIES, quarter.alias("quarter")).agg(
+        (F.sum("dt_ms") / F.lit(60.0 * MS_PER_S)).alias("active_min"),
+        fixed_to_double(F.coalesce(F.sum("dist_nm"), F.lit(0)), NM_PER_M).alias("total_m"),
+        fixed_to_double(F.coalesce(F.sum("hs_nm"), F.lit(0)), NM_PER_M).alias("hs_m"))
+    rated = totals.withColumn("m_per_min", F.when(F.col("active_min") > 0, F.col("total_m") / F.col("active_min")))
+    first = F.max(F.when(F.col("quarter") == 1, F.col("m_per_min"))).over(Window.partitionBy(*SERIES))  # four rows
+    return rated.withColumn("first", first).withColumn(
+        "share_of_first", F.when(F.col("first") > 0, F.col("m_per_min") / F.col("first"))).drop("first")
+
+
 def _effort_runs(kin: DataFrame, zone_ms: float, name: str, min_samples: int,
                  sample_period_s: float) -> DataFrame:
     """Per series: the number of runs above ``zone_ms`` of at least ``min_samples``
@@ -277,6 +298,17 @@ SELECT s.session, s.athlete, coalesce(he.hs_efforts, 0) AS hs_efforts, he.hs_eff
   coalesce(se.sprint_efforts, 0) AS sprint_efforts, se.sprint_effort_mean_s
 FROM ser s LEFT JOIN he USING (session, athlete) LEFT JOIN se USING (session, athlete)"""
 
+SESSION_QUARTERS_SQL = f"""WITH {UNIT_SERIES_CTE}, {kinematics_cte('unit_series', 'kin', active=True)},
+q AS (SELECT *, max(active_ms) OVER (PARTITION BY session, athlete) AS t FROM kin),
+r AS (SELECT session, athlete,
+    CAST(CASE WHEN 4 * active_ms <= t THEN 1 WHEN 4 * active_ms <= 2 * t THEN 2 WHEN 4 * active_ms <= 3 * t THEN 3
+         ELSE 4 END AS INTEGER) AS quarter,
+    sum(dt_ms) / 60000.0 AS active_min, coalesce(sum(dist_nm), 0) / 1e9 AS total_m, coalesce(sum(hs_nm), 0) / 1e9 AS hs_m
+  FROM q WHERE t > 0 GROUP BY ALL),
+m AS (SELECT *, CASE WHEN active_min > 0 THEN total_m / active_min END AS m_per_min FROM r)
+SELECT m.*, CASE WHEN f.m_per_min > 0 THEN m.m_per_min / f.m_per_min END AS share_of_first
+FROM m LEFT JOIN m f ON f.session = m.session AND f.athlete = m.athlete AND f.quarter = 1"""
+
 CURRENT_THRESHOLDS_SQL = """SELECT athlete, coalesce(hs_ms, 5.5) AS hs_ms, coalesce(sprint_ms, 7.0) AS sprint_ms, set_on
 FROM speed_thresholds QUALIFY row_number() OVER (PARTITION BY athlete
   ORDER BY set_on DESC, hs_ms DESC NULLS LAST, sprint_ms DESC NULLS LAST) = 1"""
