@@ -99,9 +99,14 @@ def feed_file_session(name: Column) -> Column:
     )
 
 
-def name_key(display_name: Column) -> Column:
-    """A display name trimmed of outer white space and case-folded."""
-    folded = F.lower(trimmed(display_name))
+def case_folded(text: Column) -> Column:
+    """Text that is equal for texts which differ only in case."""
+    folded = F.lower(text)
     for letter, fold in CASE_FOLDS.items():
         folded = F.replace(folded, F.lit(letter), F.lit(fold))
     return folded
+
+
+def name_key(display_name: Column) -> Column:
+    """A display name trimmed of outer white space and case-folded."""
+    return case_folded(trimmed(display_name))

@@ -112,3 +112,15 @@ def with_carry(chunked: DataFrame, keys: Sequence[str], totals: Mapping[str, Col
     prefix = carry_prefix(chunked, keys, totals)
     out = chunked.join(prefix, [*keys, CHUNK], "left")
     return out.fillna(0, subset=[f"{name}_before" for name in totals])
+
+
+def running_totals(chunked: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """Add each value's sum from the start of the series up to the row, across chunks.
+
+    ``values`` maps the new columns' names to integer expressions, which may look back
+    over the chunk's window. Halo rows hold the sum at the chunk's start.
+    """
+    own = chunked.withColumns({name: F.when(F.col(OWN), value).otherwise(F.lit(0)) for name, value in values.items()})
+    carried = with_carry(own, keys, {f"_of{name}": F.sum(name) for name in values})
+    return carried.withColumns({name: F.col(f"_of{name}_before") + F.sum(name).over(running(keys)) for name in values}
+                               ).drop(*[f"_of{name}_before" for name in values])

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from athlete_load.functions.numbers import MICRO, MS_PER_S, NM_PER_M, fixed_to_double
+from athlete_load.operators.efforts import effort_summary
 from athlete_load.operators.joins import join_side_table
-from athlete_load.operators.kinematics import kinematic_chunks, own_rows, threshold_micro
+from athlete_load.operators.kinematics import kinematic_chunks, own_rows
 from athlete_load.operators.peaks import DISTANCE
-from athlete_load.operators.series import OWN, chunk_window, running, with_carry
 from athlete_load.operators import thresholds as zones
 from athlete_load.plans.landing import latest_sessions
 from athlete_load.plans.peaks import PEAK_TRUE_INTENSITY_SQL, TRUE_INTENSITY, peak_true_intensity, unit_kinematics
@@ -142,32 +142,6 @@ def session_quarters(spark: SparkSession, tables_dir: str, settings: Settings =
         "share_of_first", F.when(F.col("first") > 0, F.col("m_per_min") / F.col("first"))).drop("first")
 
 
-def _effort_runs(kin: DataFrame, zone_ms: float, name: str, min_samples: int,
-                 sample_period_s: float) -> DataFrame:
-    """Per series: the number of runs above ``zone_ms`` of at least ``min_samples``
-    consecutive samples, and their mean length in seconds.
-
-    ``kin`` is chunked with a one-row halo, so each chunk sees the sample before
-    its first own row. A run starts where a sample is above the zone and the one
-    before is not; run numbers are a running count of starts, carried across
-    chunks through a one-row-per-chunk table, so a run that crosses a chunk
-    boundary keeps one number and its rows combine in one aggregate.
-    """
-    above = F.coalesce(F.col("v_u") > threshold_micro(zone_ms), F.lit(False))
-    flagged = kin.withColumn("_above", above).withColumn(
-        "_start", F.col(OWN) & F.col("_above")
-        & ~F.coalesce(F.lag("_above").over(chunk_window(SERIES)), F.lit(False)))
-    carried = with_carry(flagged, SERIES, {"_starts": F.sum(F.col("_start").cast("long"))})
-    run = F.col("_starts_before") + F.sum(
-        F.when(F.col(OWN), F.col("_start").cast("long")).otherwise(F.lit(0))).over(running(SERIES))
-    runs = (carried.select(*SERIES, OWN, "_above", run.alias("_run"))
-            .filter(F.col(OWN) & F.col("_above"))
-            .groupBy(*SERIES, "_run").agg(F.count(F.lit(1)).alias("_n")))
-    return runs.filter(F.col("_n") >= F.lit(min_samples)).groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias(f"{name}_efforts"),
-        (F.avg("_n") * F.lit(sample_period_s)).alias(f"{name}_effort_mean_s"))
-
-
 def high_speed_efforts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT,
                        min_effort_s: float = 1.0) -> DataFrame:
     """High-speed and sprint efforts per athlete session.
@@ -179,14 +153,8 @@ def high_speed_efforts(spark: SparkSession, tables_dir: str, settings: Settings
     """
     kin = unit_kinematics(spark, tables_dir, settings, halo_rows=1)
     min_samples = max(1, int(round(min_effort_s / settings.sample_period_s)))
-    series = own_rows(kin).groupBy(*SERIES).agg(F.count(F.lit(1)).alias("samples"))
-    hs = _effort_runs(kin, settings.hs_ms, "hs", min_samples, settings.sample_period_s)
-    sprint = _effort_runs(kin, settings.sprint_ms, "sprint", min_samples, settings.sample_period_s)
-    out = series.join(hs, SERIES, "left").join(sprint, SERIES, "left")
-    return out.select(*SERIES, F.coalesce(F.col("hs_efforts"), F.lit(0)).cast("long").alias("hs_efforts"),
-                      "hs_effort_mean_s",
-                      F.coalesce(F.col("sprint_efforts"), F.lit(0)).cast("long").alias("sprint_efforts"),
-                      "sprint_effort_mean_s")
+    return effort_summary(kin, {"hs": settings.hs_ms, "sprint": settings.sprint_ms}, min_samples,
+                          settings.sample_period_s)
 
 
 def _one_minute_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,7 +83,12 @@ def peak_accel(spark: SparkSession, tables_dir: str, settings: Settings = DEFAUL
 
 def peak_summary(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Four peak metrics side by side, plausibility-filtered and rounded (not written)."""
-    kin = unit_kinematics(spark, tables_dir, settings)
+    return export_peaks(read_table(spark, tables_dir, "unit_samples"), settings)
+
+
+def export_peaks(unit_rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """``peak_summary`` of the given export rows."""
+    kin = kinematic_chunks(unit_series(unit_rows, settings), settings)
     return plausible_rounded(peak_windows(kin, settings), settings)
 
 
@@ -169,16 +174,15 @@ def peak_relative_zones(spark: SparkSession, tables_dir: str, settings: Settings
     """High-speed and sprint peaks with each athlete's own current thresholds."""
     th = current_thresholds(read_table(spark, tables_dir, "speed_thresholds"), settings).select(
         "athlete", "hs_ms", "sprint_ms")
+    squad = {"hs_ms": settings.hs_ms, "sprint_ms": settings.sprint_ms}
     samples = unit_series(read_table(spark, tables_dir, "unit_samples"), settings)
-    samples = join_side_table(samples, th, ["athlete"]).fillna(
-        {"hs_ms": settings.hs_ms, "sprint_ms": settings.sprint_ms})
+    samples = join_side_table(samples, th, ["athlete"]).fillna(squad)
     kin = kinematic_chunks(samples, settings,
                            hs_u=F.round(F.col("hs_ms") * MICRO).cast("long"),
                            sprint_u=F.round(F.col("sprint_ms") * MICRO).cast("long"))
     pk = peak_windows(kin, settings, metrics=[HIGH_SPEED, SPRINT], complete_end=False)
-    used = samples.select("session", "athlete", "hs_ms", "sprint_ms").dropDuplicates(["session", "athlete"])
-    return (peak_values(pk, settings, metrics=[HIGH_SPEED, SPRINT])
-            .join(used, ["session", "athlete"])
+    return (join_side_table(peak_values(pk, settings, metrics=[HIGH_SPEED, SPRINT]), th, ["athlete"])
+            .fillna(squad)
             .select("session", "athlete", "window_min", "hs_ms", "sprint_ms", "hs_m_per_min", "sprint_m_per_min"))
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+from athlete_load.operators.efforts import effort_summary
 from athlete_load.operators.kinematics import kinematic_chunks
-from athlete_load.plans.loads import _effort_runs
 from athlete_load.settings import Settings
 from athlete_load.sources.unit_exports import unit_series
 
@@ -58,9 +58,10 @@ def _expected(rows, zone, min_samples):
 def test_effort_runs_equal_direct_scan(spark):
     rows = _rows()
     kin = kinematic_chunks(unit_series(spark.createDataFrame(rows, SCHEMA), SMALL), SMALL, halo_rows=1)
-    for zone, name in ((5.5, "hs"), (7.0, "sprint")):
-        got = {r.athlete: (r[f"{name}_efforts"], r[f"{name}_effort_mean_s"])
-               for r in _effort_runs(kin, zone, name, 3, 0.1).collect()}
+    zones = {"hs": 5.5, "sprint": 7.0}
+    found = effort_summary(kin, zones, 3, 0.1).collect()
+    for name, zone in zones.items():
+        got = {r.athlete: (r[f"{name}_efforts"], r[f"{name}_effort_mean_s"]) for r in found if r[f"{name}_efforts"]}
         want = _expected(rows, zone, 3)
         assert set(got) == set(want), name
         for athlete, (count, mean) in want.items():
