@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from athlete_load.llm.storage import stored
@@ -21,19 +21,6 @@ from athlete_load.operators.joins import join_side_table
 # so large sources shrink towards small ones without vanishing.
 SIZE_EXPONENT = 0.7
 
-# Cumulative Poisson probabilities of 0, 1, 2, ... copies, far enough into the
-# tail that the last one is 1 in double precision.
-_CUMULATIVE = """
-transform(
-  sequence(0, cast(ceil(rate + 12 * sqrt(rate) + 24) as int)),
-  n -> aggregate(
-    sequence(0, n), struct(-rate as log_p, 0D as total),
-    (s, k) -> struct(
-      if(k = 0, s.log_p, s.log_p + ln(rate / k)) as log_p,
-      s.total + exp(if(k = 0, s.log_p, s.log_p + ln(rate / k))) as total),
-    s -> s.total))
-"""
-
 
 def source_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, scale: float = 1.0,
                  source: str = "source", text: str = "text") -> DataFrame:
@@ -61,6 +48,22 @@ def source_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, sc
         .otherwise(0.0).alias("rate"))
 
 
+def cumulative_counts(rates: DataFrame) -> DataFrame:
+    """Per source in the mixture, the Poisson probabilities of at most 0, 1, 2 ... copies.
+
+    They go far enough into the tail that the last one is 1 in double precision. Both
+    sums run over the counts once, so a small source with a large weight costs no more
+    than the copies that it gets.
+    """
+    up_to = Window.partitionBy("of_source").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    counts = rates.where("rate > 0").select("of_source", "rate", F.explode(F.sequence(
+        F.lit(0), F.ceil(F.col("rate") + 12 * F.sqrt("rate") + 24).cast("int"))).alias("n"))
+    log_p = F.sum(F.when(F.col("n") == 0, -F.col("rate")).otherwise(F.ln(F.col("rate") / F.col("n")))).over(up_to)
+    totals = counts.withColumn("p", F.exp(log_p)).withColumn("total", F.sum("p").over(up_to))
+    return totals.groupBy("of_source").agg(
+        F.sort_array(F.collect_list(F.struct("n", "total")))["total"].alias("cumulative"))
+
+
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, scale: float = 1.0,
                 seed: int = 7, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """Repeat each row of ``docs`` by its Poisson count and shuffle all copies.
@@ -72,7 +75,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, sca
     source without weight, is left out. An empty table gives an empty result.
     """
     rates, _ = stored(source_rates(docs, weights, scale, source, text))
-    table = rates.where("rate > 0").select("of_source", F.expr(_CUMULATIVE).alias("cumulative"))
+    table = cumulative_counts(rates)
     columns = docs.columns
     # The source key is hashed so that the join can name it apart from any input column.
     keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col(source).isNull(), source).alias("source_key"))

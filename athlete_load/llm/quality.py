@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Frequent function words of English, French, German and Spanish. Running text
-# has many of them; word lists, tables and codes have few.
+# has many of them; word lists, tables and codes have few. They say nothing about
+# texts in other scripts, whose words count as ``n_latin_words`` 0.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "it", "for", "was", "on", "are", "as", "with", "be", "by",
     "le", "la", "les", "de", "des", "du", "et", "un", "une", "que", "qui", "dans", "pour", "pas", "sur", "est",
@@ -25,7 +26,7 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """Keep a text when ``measure / per`` lies within [least, most]."""
+    """Keep a text when ``measure / per`` lies within [least, most], or ``per`` is 0."""
 
     name: str
     measure: str
@@ -38,7 +39,7 @@ RULES = (
     Rule("word_length", "word_chars", "n_words", least=2.0, most=15.0),
     Rule("symbols", "n_symbols", "n_words", most=0.1),
     Rule("exclamations", "n_exclamations", "n_words", most=0.3),
-    Rule("stop_words", "n_stop_words", "n_words", least=0.05),
+    Rule("stop_words", "n_stop_words", "n_latin_words", least=0.05),
     Rule("repeated_lines", "n_dup_lines", "n_lines", most=0.5),
 )
 
@@ -79,6 +80,7 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
     A null text has no words. Words are runs of characters other than ASCII
     white space; lines are split at newlines and count when they hold a word.
+    ``n_latin_words`` is the number of words, or 0 where most letters aren't Latin.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     others = F.struct(*[c for c in docs.columns if c != text]).alias("doc")
@@ -95,6 +97,8 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
         F.regexp_count("body", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count("body", F.lit("!")).cast("long").alias("n_exclamations"),
         F.expr(f"cast(size(filter(words, w -> lower(w) IN ({stop_words}))) AS long)").alias("n_stop_words"),
+        F.when(2 * F.regexp_count("body", F.lit(r"\p{IsLatin}")) >= F.regexp_count("body", F.lit(r"\p{L}")),
+               F.size("words")).otherwise(0).cast("long").alias("n_latin_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "words", "bits", F.expr(_WINDOWS).alias("windows"))

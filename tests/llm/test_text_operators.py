@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -113,6 +114,26 @@ def test_quality(docs, window_hash, monkeypatch):
         covered = {i + j for i, w in enumerate(windows) if w in twice for j in range(3)}
         assert (r["n_words"], r["word_chars"], r["n_repeat_words"]) == (len(words), sum(map(len, words)), len(covered))
         assert r["base_failed"] == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert (r["n_symbols"], r["n_dup_lines"]) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
+        assert r["kept"] == (not r["base_failed"] and not r["broken_rules"])
+
+
+def test_quality_rules(spark):
+    """Texts made up of running words: each of the changes breaks the rules named."""
+    rnd = random.Random(4)
+
+    def text(letters, every="", n=200):
+        words = ["".join(rnd.choices(letters, k=rnd.randrange(3, 9))) for _ in range(n)]
+        return " ".join(w if i % 9 else every or w for i, w in enumerate(words))
+
+    latin, russian = "abdeghiklmnoprstuvw", "абвгдежзиклмнопрсту"
+    made = [(text(latin, "the"), []), (text(latin), ["stop_words"]), (text(russian), []), (text("0123456789"), ["stop_words"]),
+            (text(russian, "Word"), []), (text(latin, "the") + " #" * 40, ["symbols"]),
+            (text(latin, "und") + "!" * 90, ["exclamations"]), (text(["abcdefg"], "the"), ["word_length"]),
+            ("\n".join(["- the"] * 30 + [text(latin, "the")]), ["repeated_lines"])]
+    found = quality.quality_flags(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(made)], "doc_id int, text string"))
+    assert {r["doc_id"]: r["broken_rules"] for r in found.collect()} == {i: broken for i, (_, broken) in enumerate(made)}
 
 
 def test_near_copies(docs):
@@ -203,6 +224,33 @@ def test_mixing_meets_weights(spark):
     assert Counter(r["source"] for r in again.collect()) == found
 
 
+def test_copies_equal_plain_inversion(spark):
+    """Rates from under one to thousands; the uniform numbers are the operator's, the inversion is plain."""
+    sizes = {"a": 300, "b": 60, None: 40, "tiny": 2}
+    many = spark.createDataFrame([(i, "x" * 10, s) for s in sizes for i in range(sizes[s])], "doc_id long, text string, source string")
+    weights = {"a": 1.0, "b": 5.0, None: 2.0, "tiny": 90.0}
+    total, all_weight = sum(sizes.values()), sum(weights.values())
+    found = Counter((r["source"], r["doc_id"]) for r in mixing.mix_sources(many, weights, scale=10.0).collect())
+    hashed = {r[0]: r[1] for r in many.selectExpr("doc_id", "xxhash64(doc_id, 7)").distinct().collect()}
+    for source, n in sizes.items():
+        rate = 10 * weights[source] / all_weight * total / n
+        for i in range(n):
+            uniform, copies = ((hashed[i] % 2**64) >> 11) / 2**53, 0
+            log_p = -rate
+            below = math.exp(log_p)
+            while below <= uniform:
+                copies += 1
+                log_p += math.log(rate / copies)
+                below += math.exp(log_p)
+            assert found[source, i] == copies, (source, i)
+
+
+def test_large_rates_take_linear_time(spark):
+    rates = spark.createDataFrame([("a", 200_000.0)], "of_source string, rate double")
+    found = mixing.cumulative_counts(rates).first()["cumulative"]
+    assert len(found) > 200_000 and abs(found[-1] - 1) < 1e-6 and abs(found[200_000] - 0.5) < 0.01
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 16))
@@ -307,6 +355,24 @@ def test_languages_on_held_out_documents(spark, tables_root):
     assert len(found) > 100 and right / len(found) > 0.97
 
 
+def test_gradients_equal_differences():
+    """Backpropagation through one direction of the network against central differences."""
+    rng, h = np.random.default_rng(6), language.HIDDEN
+    codes = rng.integers(0, 5, (7, 3)).astype(np.uint8)
+    table, inner = (rng.normal(0, 0.5, s).astype(np.float32) for s in ((3 * h, 256), (3 * h, h)))
+    pull = rng.normal(size=(7, h, 3)).astype(np.float32)  # the loss is the states' product with it
+    kept = []
+    language._steps(codes, table, inner, kept)
+    for weights, grads in zip((table, inner), language._back(pull, kept, inner)):
+        for row, column in zip(rng.integers(0, 3 * h, 40), rng.integers(0, 5, 40)):
+            losses = []
+            for step in (0.01, -0.01):
+                weights[row, column] += step
+                losses.append(float((language._steps(codes, table, inner).astype(float) * pull).sum()))
+                weights[row, column] -= step
+            assert abs((losses[0] - losses[1]) / 0.02 - grads[row, column]) < 2e-3 * (1 + abs(grads[row, column]))
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, 101), (7, 7), (None, 3)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
