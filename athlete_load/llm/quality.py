@@ -80,7 +80,8 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
     A null text has no words. Words are runs of characters other than ASCII
     white space; lines are split at newlines and count when they hold a word.
-    ``n_latin_words`` is the number of words, or 0 where most letters aren't Latin.
+    ``n_latin_words`` is the number of words, or 0 where over half the
+    characters in words are letters of other scripts.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     others = F.struct(*[c for c in docs.columns if c != text]).alias("doc")
@@ -90,15 +91,17 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
         F.expr(r"filter(split(body, '\n'), line -> line rlike '[^\\x20\\x09-\\x0D]')").alias("lines"))
     split = split.withColumn("bits", F.expr("length(bin(size(words)))"))
     stop_words = ", ".join(f"'{w}'" for w in STOP_WORDS)
+    word_chars = (F.length("body") - F.regexp_count("body", F.lit(r"[\x20\x09-\x0D]"))).cast("long")
     counted = split.select(
         "doc",
         F.size("words").cast("long").alias("n_words"),
-        (F.length("body") - F.regexp_count("body", F.lit(r"[\x20\x09-\x0D]"))).cast("long").alias("word_chars"),
+        word_chars.alias("word_chars"),
         F.regexp_count("body", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count("body", F.lit("!")).cast("long").alias("n_exclamations"),
         F.expr(f"cast(size(filter(words, w -> lower(w) IN ({stop_words}))) AS long)").alias("n_stop_words"),
-        F.when(2 * F.regexp_count("body", F.lit(r"\p{IsLatin}")) >= F.regexp_count("body", F.lit(r"\p{L}")),
-               F.size("words")).otherwise(0).cast("long").alias("n_latin_words"),
+        # Latin texts have no match here, which makes this cheaper than counting their letters.
+        F.when(2 * F.regexp_count("body", F.lit(r"[\p{L}&&[^\p{IsLatin}]]")) <= word_chars, F.size("words"))
+        .otherwise(0).cast("long").alias("n_latin_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "words", "bits", F.expr(_WINDOWS).alias("windows"))
