@@ -124,6 +124,9 @@ def repeated_spans(blocks: DataFrame, n_blocks: int, least: int) -> DataFrame:
                         runs.anchor[some].view(np.int64).tolist(), runs.row[some].tolist(), runs.first[some].tolist(),
                         runs.stop[some].tolist(), runs.twice[some].tolist(), often.tolist()):
                     where = (block, int(ids[low + row]), int(copy[low + row]))
+                    whole = body[first:stop + least - 1]
+                    # A run seen before is one span, however common its anchor.
+                    split &= whole not in seen
                     for a, b in zip(range(first, stop), range(first + 1, stop + 1)) if split else [(first, stop)]:
                         string, place = body[a:b + least - 1], int(a - at[row])
                         new = string not in seen
@@ -131,6 +134,7 @@ def repeated_spans(blocks: DataFrame, n_blocks: int, least: int) -> DataFrame:
                         key = hash_of(string) if split else anchor
                         out.append((key if new else None, string if new else None, twice and not split, *where,
                                     place, place + len(string)))
+                    seen.add(whole)
         columns = list(zip(*out)) or [[]] * len(names)
         return pa.table([pa.array(c, t) for c, t in zip(columns, _STRINGS)], names)
 

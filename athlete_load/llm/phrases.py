@@ -1,8 +1,8 @@
 """Remove repeated phrases, found as paths of a De Bruijn graph of words.
 
 An edge of the graph is a run of k words; it leads from its first k - 1 words to its
-last. Edges that stand at two or more places of the source are repeated. Stretches of
-them meet at joints; a joint from which only one edge leads on, and to which only one
+last. Edges that stand at two or more places of the source are repeated: hashes propose
+them, and the words at both places are compared. Stretches of them meet at joints; a joint from which only one edge leads on, and to which only one
 leads, doesn't branch, and the stretches on both sides are compacted into one path.
 Each path keeps the place in its document where it was read, and that span is removed.
 """
@@ -13,12 +13,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from athlete_load.llm.anchors import (
     among, anchor_runs, grams, numbers, ordered, read_slices, repeated_anchors, restored_id, text_blocks, united)
 from athlete_load.llm.arrays import text_bytes, whole_groups
+from athlete_load.llm.storage import stored
 
 GRAM = 8
 _SYMBOL = np.random.default_rng(23).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -38,99 +40,138 @@ def word_places(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word: its bytes as digits of a number, taken from running sums."""
     start, end, rows = word_places(data, at)
+    return _hashes(data, start, end), rows
+
+
+def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each word: its bytes as digits of a number, taken from running sums."""
     up, down = (np.cumprod(np.r_[np.uint64(1), np.full(len(data), b, np.uint64)])
                 for b in (_BASE, pow(_BASE, -1, 1 << 64)))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_SYMBOL[data] * up[:-1])])
     value = (sums[end] - sums[start]) * down[start]
     value = (value ^ (value >> np.uint64(32))) * np.uint64(_BASE)
-    return value ^ (value >> np.uint64(29)), rows
+    return value ^ (value >> np.uint64(29))
+
+
+def _names(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A number for each word, the same for equal words only."""
+    at = np.concatenate([np.zeros(1, np.int64), np.cumsum(end - start)])
+    words = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(at), pa.py_buffer(data[~_WHITE[data]])])
+    return words.dictionary_encode().indices.to_numpy()
+
+
+def equal_edges(hashes: np.ndarray, places: np.ndarray, names: np.ndarray, k: int) -> np.ndarray:
+    """A class for each edge; those of one class have the same ``k`` words at their ``places``.
+
+    Edges of one hash are compared word by word with the first of them. Where a hash
+    stands for different words, its edges are told apart by the words themselves.
+    """
+    _, first, kind, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    several = np.flatnonzero(count[kind] > 1)
+    here, there = places[several], places[first[kind[several]]]
+    differ = np.zeros(len(several), bool)
+    for i in range(k):
+        differ |= names[here + i] != names[there + i]
+    if differ.any():
+        mixed = np.zeros(len(count), bool)
+        mixed[kind[several[differ]]] = True
+        again = np.flatnonzero(mixed[kind])
+        _, own = np.unique(names[places[again][:, None] + np.arange(k)], axis=0, return_inverse=True)
+        kind[again] = len(count) + own.ravel()
+    return kind
 
 
 def repeated_stretches(blocks: DataFrame, n_blocks: int, k: int) -> DataFrame:
     """Stretches of repeated edges: ``(block, id, copy, first, stop, head, tail)``.
 
     ``first`` to before ``stop`` are the places of the edges in their document;
-    ``head`` and ``tail`` are the first and the last edge.
+    ``head`` and ``tail`` are hashes of the first and the last edge.
     """
     known = repeated_anchors(blocks, n_blocks, _words, k, GRAM)
-    names = ["anchor", "edges", "again", "block", "id", "copy", "first"]
-    kinds = [pa.int64(), pa.binary(), pa.bool_(), pa.int32(), pa.int64(), pa.int32(), pa.int64()]
+    names = ["anchor", "words", "again", *_STRETCH]
+    kinds = [pa.int64(), pa.binary(), pa.bool_(), pa.int32(), pa.int64(), pa.int32(), *[pa.int64()] * 4]
 
     def pick(table: pa.Table, answers: pa.Table) -> pa.Table:
-        """Edges of runs with a repeated anchor; equal runs of a block go out once, marked."""
+        """Texts of runs with a repeated anchor; equal runs of a block go out once, marked."""
         repeated, common = numbers(answers["anchors"]), numbers(answers["common"])
         out: list[list] = []
+        seen: dict[bytes, range] = {}  # the rows that a text went out with
         if table.num_rows and len(repeated):
             block = table["block"][0].as_py()
             table, copy = ordered(table)
-            ids, seen = table["id"].to_numpy(), {}
-            for low, _, _, symbols, at in read_slices(table, _words):
+            ids = table["id"].to_numpy()
+            for low, data, bounds, symbols, at in read_slices(table, _words):
                 runs = anchor_runs(symbols, at, k, GRAM)
                 some = np.flatnonzero(among(runs.anchor, repeated))
                 if not len(some):
                     continue
-                edges = grams(symbols, k)
-                body = edges.tobytes()
+                edges, text = grams(symbols, k).view(np.int64), data.tobytes()
+                start, end, _ = word_places(data, bounds)
+
+                def send(anchor: int, row: int, a: int, b: int) -> None:
+                    words = text[start[a]:end[b + k - 2]]
+                    new = words not in seen
+                    if new:
+                        seen[words] = range(len(out), len(out) + 1)
+                    else:
+                        for i in seen[words]:
+                            out[i][2] = True
+                    out.append([anchor if new else None, words if new else None, not new, block, int(ids[low + row]),
+                                int(copy[low + row]), int(a - at[row]), int(b - at[row]), int(edges[a]), int(edges[b - 1])])
+
                 often = among(runs.anchor[some], common)
                 for anchor, row, first, stop, split in zip(
                         runs.anchor[some].view(np.int64).tolist(), runs.row[some].tolist(),
                         runs.first[some].tolist(), runs.stop[some].tolist(), often.tolist()):
-                    for a, b in zip(range(first, stop), range(first + 1, stop + 1)) if split else [(first, stop)]:
-                        run = body[8 * a:8 * b]
-                        place = [block, int(ids[low + row]), int(copy[low + row]), int(a - at[row])]
-                        if run in seen:
-                            out[seen[run]][2] = True
-                            out.append([None, run[:8] + run[-8:] + (b - a).to_bytes(8, "little"), True, *place])
-                        else:
-                            seen[run] = len(out)
-                            out.append([int.from_bytes(run, "little", signed=True) if split else anchor, run, False, *place])
+                    whole = text[start[first]:end[stop + k - 2]]
+                    if split and whole not in seen:
+                        sent = len(out)
+                        for a in range(first, stop):
+                            send(int(edges[a]), row, a, a + 1)
+                        seen[whole] = range(sent, len(out))
+                    else:
+                        send(anchor, row, first, stop)
         columns = list(zip(*out)) or [[]] * len(names)
         return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
     runs = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        pick, "anchor long, edges binary, again boolean, block int, id long, copy int, first long")
+        pick, "anchor long, words binary, again boolean, block int, id long, copy int, "
+              "first long, stop long, head long, tail long")
 
     def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["whole", "anchor"], rows=20_000):
-            whole = table["whole"].to_numpy(zero_copy_only=False)
-            for part in (table.filter(pa.array(whole)), table.filter(pa.array(~whole))):
-                if part.num_rows:
-                    yield from (_finished if part["whole"][0].as_py() else _counted)(part).to_batches()
+        for table in whole_groups(batches, ["anchor"], rows=4_000):
+            yield from table.filter(pc.is_null(table["words"])).select(_STRETCH).to_batches()
+            yield from _repeated(table.filter(pc.is_valid(table["words"])), k).to_batches()
 
     # Later copies within a block are repeated as a whole; a hash of their place spreads them.
-    keyed = runs.withColumn("whole", F.col("anchor").isNull()).withColumn(
-        "anchor", F.coalesce("anchor", F.xxhash64("id", "first")))
-    return keyed.repartition("anchor").sortWithinPartitions("whole", "anchor").mapInArrow(
+    keyed = runs.withColumn("anchor", F.coalesce("anchor", F.xxhash64("id", "first")))
+    return keyed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         meet, "block int, id long, copy int, first long, stop long, head long, tail long")
 
 
 _STRETCH = ["block", "id", "copy", "first", "stop", "head", "tail"]
 
 
-def _finished(table: pa.Table) -> pa.Table:
-    head, tail, n = np.frombuffer(b"".join(table["edges"].to_pylist()), np.int64).reshape(-1, 3).T
-    first = table["first"].to_numpy()
-    return pa.table([table["block"], table["id"], table["copy"], table["first"], *map(pa.array, (first + n, head, tail))],
-                    _STRETCH)
-
-
-def _counted(table: pa.Table) -> pa.Table:
-    """Stretches of edges with two places or more among runs that are grouped by anchor."""
-    size = np.array([len(e) // 8 for e in table["edges"].to_pylist()])
-    edges = np.frombuffer(b"".join(table["edges"].to_pylist()), np.int64)
+def _repeated(table: pa.Table, k: int) -> pa.Table:
+    """Stretches of edges whose words stand at two places or more, among runs that are grouped by anchor."""
+    if not table.num_rows:
+        return table.select(_STRETCH)
+    data, at = text_bytes(table["words"])
+    start, end, rows = word_places(data, at)
+    size = np.diff(rows) - k + 1
     run = np.repeat(np.arange(len(size)), size)
-    again = table["again"].to_numpy(zero_copy_only=False)[run]
-    _, at, places = np.unique(edges, return_inverse=True, return_counts=True)
-    repeated = places > 1
-    repeated[at[again]] = True
-    inside = repeated[at]
+    offset = np.arange(len(run)) - np.repeat(np.cumsum(size) - size, size)
+    places = rows[run] + offset
+    edges = grams(_hashes(data, start, end), k).view(np.int64)[places]
+    kind = equal_edges(edges, places, _names(data, start, end), k)
+    repeated = np.bincount(kind) > 1
+    repeated[kind[table["again"].to_numpy(zero_copy_only=False)[run]]] = True
+    inside = repeated[kind]
     joined = np.r_[False, inside[1:] & inside[:-1] & (run[1:] == run[:-1]), False]
     low, high = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
     part = table.select(_STRETCH[:4]).take(pa.array(run[low]))
-    offset = low - (np.cumsum(size) - size)[run[low]]
-    first = part["first"].to_numpy() + offset
+    first = part["first"].to_numpy() + offset[low]
     return pa.table([*part.columns[:3], *map(pa.array, (first, first + high - low + 1, edges[low], edges[high]))], _STRETCH)
 
 
@@ -144,9 +185,11 @@ def compact(stretches: DataFrame) -> DataFrame:
     plain = single_out.select("tail", "next").join(single_in.select("tail", "next"), ["tail", "next"])
     marked = stretches.withColumn("before", F.lag(F.struct("stop", "tail")).over(
         Window.partitionBy("id", "copy").orderBy("first")))
-    linked = marked.withColumn("from_tail", F.when(F.col("before.stop") == F.col("first"), F.col("before.tail"))).join(
+    marked = marked.withColumn("from_tail", F.when(F.col("before.stop") == F.col("first"), F.col("before.tail")))
+    # Only stretches that follow another one at once can be joined to it.
+    linked = marked.where("from_tail IS NOT NULL").join(
         plain.select(F.col("tail").alias("from_tail"), F.col("next").alias("head"), F.lit(1).alias("joined")),
-        ["from_tail", "head"], "left")
+        ["from_tail", "head"], "left").unionByName(marked.where("from_tail IS NULL"), allowMissingColumns=True)
     path = F.sum(F.when(F.col("joined").isNull(), 1).otherwise(0)).over(
         Window.partitionBy("id", "copy").orderBy("first"))
     return linked.withColumn("path", path).groupBy("block", "id", "copy", "path").agg(
@@ -163,7 +206,7 @@ def remove_phrases(docs: DataFrame, k: int = 35, doc_id: str = "doc_id", text: s
     count as documents of their own.
     """
     blocks, n_blocks = text_blocks(docs, doc_id, text)
-    paths = compact(repeated_stretches(blocks, n_blocks, k))
+    paths = compact(stored(repeated_stretches(blocks, n_blocks, k))[0])
 
     def cut(table: pa.Table, paths: pa.Table) -> pa.Table:
         table, copy = ordered(table)

@@ -91,7 +91,9 @@ def test_passages(docs, common, monkeypatch):
     assert sum(e[1] for e in expected.values()) > 1000
 
 
-def test_phrases(docs):
+@pytest.mark.parametrize("common", [20_000, 3])
+def test_phrases(docs, common, monkeypatch):
+    monkeypatch.setattr(anchors, "COMMON_RUNS", common)
     split = {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t, *_ in rows()}
     counts = Counter(tuple(w[p:p + 35]) for w in split.values() for p in range(len(w) - 34))
     expected = {}
@@ -101,6 +103,27 @@ def test_phrases(docs):
     assert {r[0]: tuple(r[1:]) for r in phrases.remove_phrases(docs).collect()} == expected
 
 
+@pytest.mark.parametrize("n_hashes", [1, 5, 1 << 60])
+def test_edges_are_equal_by_their_words(n_hashes):
+    """However many edges share a hash, the classes are those of the words."""
+    rng = np.random.default_rng(5)
+    names = np.tile(rng.integers(0, 2, 150), 2)
+    places = rng.permutation(len(names) - 5)
+    windows = [tuple(names[p:p + 6].tolist()) for p in places]
+    found = phrases.equal_edges(np.array([hash(w) % n_hashes for w in windows]), places, names, 6)
+    assert len(set(zip(found.tolist(), windows))) == len(set(found.tolist())) == len(set(windows)) > 20
+
+
+def test_common_phrases_stay_whole(spark, monkeypatch):
+    """A passage that many documents share takes a row for each of its runs, common or not."""
+    shared = " ".join(f"w{i}" for i in range(300))
+    blocks, n = anchors.text_blocks(spark.createDataFrame([(i, shared) for i in range(200)], "doc_id long, text string"),
+                                    "doc_id", "text")
+    whole = phrases.repeated_stretches(blocks, n, 35).count()
+    monkeypatch.setattr(anchors, "COMMON_RUNS", 3)
+    assert phrases.repeated_stretches(blocks, n, 35).count() < whole + 300
+
+
 @pytest.mark.parametrize("window_hash", ["xxhash64(words[i], words[i + 1], words[i + 2])", "cast(length(words[i]) AS long)"])
 def test_quality(docs, window_hash, monkeypatch):
     # The second hash is the same for many different windows.
