@@ -103,10 +103,9 @@ def _meet(table: pa.Table, similarity: float) -> pa.Table:
     close, one, two = close[np.ix_(rows, columns)], one[rows], two[columns]
     root = local_roots(len(ids), *(x[i] for x, i in zip((one, two), np.nonzero(close))))
     # A pair is counted by the first of the filters that it shares.
-    passed = table["filters"].take(pa.array(np.concatenate([one, two]))).combine_chunks()
+    passed = table["smaller"].take(pa.array(np.concatenate([one, two]))).combine_chunks()
     owner = np.repeat(np.arange(len(passed)), passed.value_lengths().to_numpy())
     value = passed.flatten().to_numpy()
-    owner, value = owner[value < table["filter"][0].as_py()], value[value < table["filter"][0].as_py()]
     _, column = np.unique(value, return_inverse=True)
     has = np.zeros((len(passed), column.max() + 1 if len(column) else 1), np.float32)
     has[owner, column] = 1
@@ -132,11 +131,13 @@ def vector_groups(table: DataFrame, similarity: float = 0.9, vec_id: str = "vec_
     compared once and link with each other. Null vectors, zero ones, and those with
     null or non-finite numbers have no links; nor do vectors of different lengths.
     """
-    rows = table.select(F.col(vec_id).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    kind = table.schema[vector].dataType.simpleString()
+    kind = kind if kind == "array<float>" else "array<double>"
+    rows = table.select(F.col(vec_id).alias("id"), F.col(vector).cast(kind).alias("vector"))
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(
         "vector", lambda x: x != 0)
     classes, _ = stored(rows.where(F.coalesce(sound, F.lit(False)) & F.col("id").isNotNull()).groupBy("vector").agg(
-        F.min("id").alias("id"), F.count("*").alias("copies")))
+        F.min("id").alias("id"), F.count("*").alias("copies")).withColumn("row", F.monotonically_increasing_id()))
     n = classes.count()
 
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,8 +150,8 @@ def vector_groups(table: DataFrame, similarity: float = 0.9, vec_id: str = "vec_
                     known[size] = CapFilters(size, *filter_plan(n, similarity, size))
                 found = known[size].passed(_units(part["vector"]))
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], part["copies"], pa.array([size] * part.num_rows, pa.int32()),
-                     part["vector"], pa.array(found, pa.list_(pa.int32()))], ["id", "copies", "size", "vector", "filters"])
+                    [part["row"], pa.array([size] * part.num_rows, pa.int32()), pa.array(found, pa.list_(pa.int32()))],
+                    ["row", "size", "filters"])
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for groups in whole_groups(batches, keys, rows=5_000):
@@ -160,10 +161,13 @@ def vector_groups(table: DataFrame, similarity: float = 0.9, vec_id: str = "vec_
                 yield from _meet(groups.slice(a, b - a), similarity).to_batches()
 
     keys = ["size", "filter", "first", "second"]
-    passed = classes.select("id", "copies", "vector").mapInArrow(
-        spread, "id long, copies long, size int, vector array<double>, filters array<int>").withColumn(
-        "filter", F.explode("filters"))
-    met = paired_blocks(passed, ["size", "filter"], "id", BLOCK_ROWS).repartition(*keys).sortWithinPartitions(*keys)
+    passed, _ = stored(classes.select("row", "vector").mapInArrow(spread, "row long, size int, filters array<int>"))
+    # Only numbers are dealt into groups; vectors join those that have company.
+    dealt = paired_blocks(passed.select("row", "size", F.posexplode("filters").alias("n_smaller", "filter")),
+                          ["size", "filter"], "row", BLOCK_ROWS)
+    met = dealt.join(classes.join(passed.select("row", "filters"), "row"), "row").select(
+        *keys, "in_first", "in_second", "id", "copies", "vector", F.slice("filters", 1, F.col("n_smaller")).alias("smaller"),
+    ).repartition(*keys).sortWithinPartitions(*keys)
     links, _ = stored(met.mapInArrow(link, "id long, links long, root long"))
     groups = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
     named = classes.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(
