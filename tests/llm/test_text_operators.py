@@ -274,12 +274,14 @@ def test_large_rates_take_linear_time(spark):
     assert len(found) > 200_000 and abs(found[-1] - 1) < 1e-6 and abs(found[200_000] - 0.5) < 0.01
 
 
-def test_vectors(spark):
+@pytest.mark.parametrize("number", ["double", "float"])
+def test_vectors(spark, number):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 16))
     near = np.concatenate([base, base + 0.1 * rng.normal(size=base.shape), base[:10]])
+    near = near.astype("f4" if number == "float" else "f8").astype("f8")
     table = [(i, v.tolist()) for i, v in enumerate(near)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [])]
-    found = {r["vec_id"]: r for r in vectors.vector_groups(spark.createDataFrame(table, "vec_id long, embedding array<double>")).collect()}
+    found = {r["vec_id"]: r for r in vectors.vector_groups(spark.createDataFrame(table, f"vec_id long, embedding array<{number}>")).collect()}
     unit = near / np.linalg.norm(near, axis=1, keepdims=True)
     close = unit @ unit.T >= 0.9
     assert [found[i]["n_links"] for i in range(len(near))] == (close.sum(axis=1) - 1).tolist()
