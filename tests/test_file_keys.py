@@ -12,7 +12,7 @@ import os
 import pytest
 
 from athlete_load.sources.tables import read_table
-from athlete_load.sources.unit_exports import distinct_lines, with_name_keys
+from athlete_load.sources.unit_exports import distinct_lines, series_lengths, unit_series, with_name_keys
 
 COLUMNS = ["file_name", "line_no", "_fits", "session", "athlete", "_order_name", "_part"]
 
@@ -55,3 +55,18 @@ def test_per_row_keys_equal_broadcast_keys_on_odd_names(spark):
     assert fits["S02 Export for Bo Park U9.CSV"][0] is True
     for bad in ODD_NAMES[3:]:
         assert fits[bad] == (False, None, None, None)
+
+
+def test_lines_move_before_copies_are_looked_for(spark, tmp_path):
+    """No task holds all lines of its part of a file in memory, and samples move once to be numbered."""
+    # Made-up readings; every third line is delivered twice.
+    rows = spark.range(4_000).selectExpr(
+        "'S1 Export for Ana Lee 7.csv' AS file_name", "if(id < 3000, id, 3 * (id - 3000)) AS line_no",
+        "0.1D * if(id < 3000, id, 3 * (id - 3000)) AS seconds", "5D AS velocity", "0D AS acceleration")
+    rows.write.parquet(f"{tmp_path}/lines")
+    series = unit_series(spark.read.parquet(f"{tmp_path}/lines"))
+    plan = series._jdf.queryExecution().sparkPlan().toString()
+    lines = [line for line in plan.splitlines() if "Aggregate" in line and "line_no" in line and "bit_or" not in line]
+    assert lines and all(plan.index("REPARTITION_BY_COL") > plan.index(line) for line in lines)
+    assert sorted(r.seq for r in series.collect()) == list(range(1, 3_001))
+    assert series_lengths(spark.read.parquet(f"{tmp_path}/lines")).first().samples == 3_000
