@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from athlete_load.functions import names
 from athlete_load.functions.numbers import MS_PER_S, finite_or_null, ms
-from athlete_load.operators.series import OWN, chunk_series, chunk_window, number_series
+from athlete_load.operators.series import OWN, chunk_series, chunk_window
 from athlete_load.plans.peaks import unit_kinematics
 from athlete_load.plans.sql_common import EXPORT_NAME_RE, UNIT_SERIES_CTE
 from athlete_load.settings import DEFAULT, Settings
 from athlete_load.sources.tables import read_table
-from athlete_load.sources.unit_exports import distinct_lines, fitting_lines
+from athlete_load.sources.unit_exports import fitting_lines, numbered_lines, series_lengths
 
 SERIES = ["session", "athlete"]
 
@@ -30,13 +30,12 @@ def ingest_quality_report(spark: SparkSession, tables_dir: str, settings: Settin
     """Per export file: repeated lines and counts of missing or faulty readings."""
     rows = read_table(spark, tables_dir, "unit_samples")
     totals = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
-    lines = distinct_lines(rows).select(
-        "file_name", "line_no", F.col("velocity").alias("raw_speed"),
+    numbered = numbered_lines(rows, settings.block_lines).select(
+        "file_name", "seq",
         finite_or_null(F.col("velocity")).alias("speed"), ms(F.col("seconds")).alias("t_ms"),
         F.col("acceleration").alias("accel"))
     # Back steps compare each line with the previous line of its file; files are cut into
     # bounded chunks with a one-line halo, so a very long file never sits in one task.
-    numbered = number_series(lines, ["file_name"], ["line_no"], settings.block_lines)
     chunked = chunk_series(numbered, settings.chunk_rows, 1)
     step = F.col("t_ms") - F.lag("t_ms").over(chunk_window(["file_name"]))
     per_line = chunked.select("file_name", OWN, "speed", "t_ms", "accel", step.alias("step")).filter(F.col(OWN))
@@ -111,9 +110,7 @@ def orphan_session_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _athlete_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    per_series = fitting_lines(read_table(spark, tables_dir, "unit_samples")).groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias("samples"))
-    return per_series
+    return series_lengths(read_table(spark, tables_dir, "unit_samples"))
 
 
 def unrostered_athletes(spark: SparkSession, tables_dir: str) -> DataFrame:
