@@ -47,12 +47,12 @@ def peak_table_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide_peaks(peak_summary(spark, tables_dir))
 
 
-def report_branches(unit_rows: DataFrame, settings: Settings = DEFAULT) -> tuple[DataFrame, DataFrame]:
-    """The two expensive branches of the report, from one kinematics plan: the minute
+def report_branches(samples: DataFrame, settings: Settings = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """The two expensive branches of the report, from the same numbered samples: the minute
     profile and the distance peaks (spikes kept, window ends inside the bucketed span)."""
     report_settings = NO_SPIKE_REMOVAL.with_(windows_min=settings.windows_min)
-    kin = kinematic_chunks(unit_series(unit_rows, report_settings), report_settings)
-    minutes = minute_profile(own_rows(kin), report_settings)
+    kin = kinematic_chunks(samples, report_settings)
+    minutes = minute_profile(own_rows(kinematic_chunks(samples, report_settings, halo_rows=1)), report_settings)
     peaks = plausible_rounded(
         peak_windows(kin, report_settings, metrics=DISTANCE_METRICS, end_bucket="t_ms"),
         report_settings, metrics=DISTANCE_METRICS)
@@ -70,8 +70,10 @@ def session_report(minutes: DataFrame, peaks: DataFrame, settings: Settings = DE
 
 def written_branches(unit_rows: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """The minute and peak branches as written tables, so that the sample-level work runs
-    once per branch however many report tables are derived from them."""
-    minutes, peaks = report_branches(unit_rows)
+    once per branch however many report tables are derived from them. The samples are
+    numbered once for both and written too."""
+    unit_series(unit_rows, NO_SPIKE_REMOVAL).write.mode("overwrite").parquet(f"{root}/_samples")
+    minutes, peaks = report_branches(unit_rows.sparkSession.read.parquet(f"{root}/_samples"))
     return (sinks.write_table(minutes, f"{root}/_minutes", ["session", "athlete", "minute"]),
             sinks.write_table(peaks, f"{root}/_peaks", ["session", "athlete", "window_min"]))
 

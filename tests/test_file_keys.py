@@ -11,6 +11,8 @@ import os
 
 import pytest
 
+from athlete_load.plans.peaks import warmup_effect
+from athlete_load.plans.report import written_branches
 from athlete_load.sources.tables import read_table
 from athlete_load.sources.unit_exports import distinct_lines, series_lengths, unit_series, with_name_keys
 
@@ -70,3 +72,17 @@ def test_lines_move_before_copies_are_looked_for(spark, tmp_path):
     assert lines and all(plan.index("REPARTITION_BY_COL") > plan.index(line) for line in lines)
     assert sorted(r.seq for r in series.collect()) == list(range(1, 3_001))
     assert series_lengths(spark.read.parquet(f"{tmp_path}/lines")).first().samples == 3_000
+
+
+def test_jobs_with_two_results_number_samples_once(spark, tmp_path):
+    """The warm-up effect takes one pass; both branches of the report read the same numbered samples."""
+    # Made-up readings of one athlete.
+    spark.range(1_000).selectExpr(
+        "'S1 Export for Ana Lee 7.csv' AS file_name", "id AS line_no", "id / 10D AS seconds", "5D AS velocity",
+        "0D AS acceleration").write.parquet(f"{tmp_path}/unit_samples.parquet")
+    effect = warmup_effect(spark, str(tmp_path))
+    assert effect._jdf.queryExecution().sparkPlan().toString().count("REPARTITION_BY_COL") == 1
+    assert [(round(r.own_peak), r.parity_peak, r.hidden) for r in effect.collect()] == [(300, None, None)]
+    minutes, peaks = written_branches(spark.read.parquet(f"{tmp_path}/unit_samples.parquet"), f"{tmp_path}/out")
+    assert spark.read.parquet(f"{tmp_path}/out/_samples").count() == 1_000
+    assert minutes.count() == 2 and peaks.count() == 0
