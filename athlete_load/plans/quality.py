@@ -91,7 +91,8 @@ def speed_spike_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def short_series_report(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Athlete sessions too short for the longest window, with the longest window that fits."""
-    c = series_counts(spark, tables_dir).filter(F.col("samples") < F.lit(settings.longest_rows))
+    c = series_lengths(read_table(spark, tables_dir, "unit_samples"), settings).filter(
+        F.col("samples") < F.lit(settings.longest_rows))
     return c.select(*SERIES, "samples",
                     F.floor(F.col("samples") / F.lit(settings.samples_per_minute)).cast("int")
                     .alias("longest_window_min"))

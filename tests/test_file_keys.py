@@ -12,6 +12,7 @@ import os
 import pytest
 
 from athlete_load.plans.peaks import warmup_effect
+from athlete_load.plans.quality import short_series_report
 from athlete_load.plans.report import written_branches
 from athlete_load.sources.tables import read_table
 from athlete_load.sources.unit_exports import distinct_lines, series_lengths, unit_series, with_name_keys
@@ -86,3 +87,14 @@ def test_jobs_with_two_results_number_samples_once(spark, tmp_path):
     minutes, peaks = written_branches(spark.read.parquet(f"{tmp_path}/unit_samples.parquet"), f"{tmp_path}/out")
     assert spark.read.parquet(f"{tmp_path}/out/_samples").count() == 1_000
     assert minutes.count() == 2 and peaks.count() == 0
+
+
+def test_short_series_are_counted_from_blocks(spark, tmp_path):
+    """No task holds single lines; copies count once."""
+    # Made-up readings; a hundred lines are delivered twice.
+    spark.range(1_000).selectExpr(
+        "'S1 Export for Ana Lee 7.csv' AS file_name", "id % 900 AS line_no", "0D AS seconds", "5D AS velocity",
+        "0D AS acceleration").write.parquet(f"{tmp_path}/unit_samples.parquet")
+    short = short_series_report(spark, str(tmp_path))
+    assert "REPARTITION_BY_COL" not in short._jdf.queryExecution().sparkPlan().toString()
+    assert [(r.samples, r.longest_window_min) for r in short.collect()] == [(900, 1)]
