@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from athlete_load.functions.numbers import NM_PER_M, fixed_to_double
-from athlete_load.operators.kinematics import kinematic_chunks, own_rows
+from athlete_load.operators.kinematics import own_rows
+from athlete_load.plans.peaks import unit_kinematics
 from athlete_load.plans.sql_common import UNIT_SERIES_CTE, kinematics_cte
 from athlete_load.settings import DEFAULT, Settings
-from athlete_load.sources.tables import read_table
-from athlete_load.sources.unit_exports import unit_series
 
 # A time of day, HH:MM:SS with or without decimals.
 CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?\z"
@@ -23,8 +22,8 @@ def squad_clock_timeline(spark: SparkSession, tables_dir: str, settings: Setting
     are left out. An athlete counts in each minute with a sample, even if all its
     distances are missing.
     """
-    samples = unit_series(read_table(spark, tables_dir, "unit_samples"), settings, keep=("device_time",))
-    rows = own_rows(kinematic_chunks(samples, settings, halo_rows=1)).filter(F.col("device_time").rlike(CLOCK_TIME))
+    kin = unit_kinematics(spark, tables_dir, settings, keep=("device_time",), halo_rows=1)
+    rows = own_rows(kin).filter(F.col("device_time").rlike(CLOCK_TIME))
     # One row per athlete and minute first, so that counting athletes needs no second pass over the samples.
     athletes = rows.groupBy("session", F.substring("device_time", 1, 5).alias("clock_minute"), "athlete").agg(
         F.sum("dist_nm").alias("dist_nm"), F.sum("hs_nm").alias("hs_nm"))
